@@ -21,7 +21,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     Empty fields read as null. With a schema, values are never re-typed by guessing.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    reader = (
+        spark.read.option("header", True).option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
@@ -43,22 +46,24 @@ def write_csv(df: DataFrame, path: str, single_part: bool = False) -> None:
     for small reports.
     """
     out = df.coalesce(1) if single_part else df
-    out.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
+    (
+        out.write.mode("overwrite").option("header", True).option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
 
 
-def write_report_csv(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Write a report with a leading unnamed, 0-based row-number column.
+def write_report_csv(report: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str] | None = None) -> None:
+    """Overwrite ``path`` with a report: a leading unnamed, 0-based row number, then ``columns``.
 
-    The rows are numbered in ``order_by`` order and the header line starts with an empty
+    Rows are numbered in ``order_by`` order and the header line starts with an empty
     name, the layout of a pandas-style report. Doubles are written as shortest round-trip
-    decimal text and nulls as empty fields.
+    decimal text and nulls as empty fields. A report has one row per model, so it is
+    written as a single file.
     """
-    numbered = global_index(report, order_by, "__row_number").withColumn(
-        "__row_number", F.col("__row_number").cast("int")
-    )
-    columns = ["__row_number"] + list(report.columns)
-    out = numbered.select(*columns).orderBy("__row_number").withColumnRenamed("__row_number", "")
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    cols = list(columns) if columns else [c for c in report.columns if c not in order_by]
+    numbered = global_index(report, order_by, "__row_number")
+    out = numbered.select(F.col("__row_number").cast("int").alias(""), *cols).orderBy(F.col(""))
+    out.coalesce(1).write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
