@@ -115,6 +115,13 @@ def compare_scored_tables(
         )
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = confusion_counts(tagged, "__label", "__prediction", by=("ModelName", "model_order"))
+    # A model with no scored rows still gets its report row, with zero counts.
+    names = tagged.sparkSession.createDataFrame(
+        [(name, i) for i, name in enumerate(scored)], "ModelName string, model_order int"
+    )
+    counts = F.broadcast(names).join(counts, ["ModelName", "model_order"], "left").select(
+        "ModelName", "model_order", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("tp", "tn", "fp", "fn")]
+    )
     return _report(counts, legacy_accuracy)
 
 

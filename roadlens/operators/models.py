@@ -133,3 +133,62 @@ def save_model(model, path: str) -> None:
 def load_decision_tree(path: str) -> DecisionTreeClassificationModel:
     """Read a decision tree written by :func:`save_model`."""
     return DecisionTreeClassificationModel.load(path)
+
+
+class GaussianNaiveBayes:
+    """Gaussian naive Bayes fitted with one grouped aggregation.
+
+    Per class: its share of the rows and, per feature, the mean and population variance.
+    Each variance gets a floor of ``var_floor`` times that feature's overall variance (or
+    ``var_floor`` itself for a constant feature), so no feature divides by zero and no
+    large-scale feature inflates the floor of the others. Scoring is a built-in column
+    expression over the feature columns, so it stays inside generated code.
+    """
+
+    def __init__(self, classes, priors, means, variances, features):
+        self.classes = classes
+        self.priors = priors
+        self.means = means
+        self.variances = variances
+        self.features = list(features)
+
+    @classmethod
+    def fit(cls, df: DataFrame, features: Sequence[str], label: str = "label", var_floor: float = 1e-9):
+        y = F.col(label)
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for i, c in enumerate(features):
+            x = F.col(c).cast("double")
+            aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+        per_class = df.filter(y.isNotNull()).groupBy(y.cast("double").alias("__class")).agg(*aggs).collect()
+        overall = df.agg(*[F.var_pop(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(features)]).first()
+        total = sum(r["n"] for r in per_class)
+        rows = sorted(per_class, key=lambda r: r["__class"])
+        floors = [var_floor * (overall[f"v{i}"] or 0.0) or var_floor for i in range(len(features))]
+        return cls(
+            classes=[r["__class"] for r in rows],
+            priors=[r["n"] / total for r in rows],
+            means=[[r[f"m{i}"] for i in range(len(features))] for r in rows],
+            variances=[[(r[f"v{i}"] or 0.0) + floors[i] for i in range(len(features))] for r in rows],
+            features=features,
+        )
+
+    def log_posterior(self, k: int):
+        """Unnormalised log posterior of class index ``k`` as a column expression."""
+        import math
+
+        expr = F.lit(math.log(self.priors[k]))
+        for c, m, v in zip(self.features, self.means[k], self.variances[k]):
+            d = F.col(c).cast("double") - F.lit(m)
+            expr = expr - F.lit(0.5 * math.log(2 * math.pi * v)) - d * d / F.lit(2 * v)
+        return expr
+
+    def prediction(self):
+        """The class with the largest posterior; ties go to the lowest class."""
+        best_value = self.log_posterior(0)
+        best_class = F.lit(float(self.classes[0]))
+        for k in range(1, len(self.classes)):
+            value = self.log_posterior(k)
+            better = value > best_value
+            best_class = F.when(better, F.lit(float(self.classes[k]))).otherwise(best_class)
+            best_value = F.greatest(best_value, value)
+        return best_class

@@ -127,10 +127,9 @@ def naive_bayes_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gaussian_naive_bayes_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian naive Bayes on all 59 signed features; one prediction per row of E."""
-    t, e = assembled_parts(spark, data_dir)
-    model = ml.fit_naive_bayes(t, model_type="gaussian")
-    t.unpersist()
-    return ml.score(model, e, OUT)
+    train, test = train_test(spark, data_dir)
+    model = ml.GaussianNaiveBayes.fit(train, FEATURES, LABEL)
+    return test.select(*OUT, model.prediction().alias("prediction"))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
