@@ -128,9 +128,14 @@ def monthly_count_stream(
         end = pd.Timestamp(month + "-01", tz="UTC") + pd.offsets.MonthBegin(1)
         end_ms = int(end.value // 1_000_000)
         seen = sum(len(b) for b in batches)
-        if end_ms <= state.getCurrentWatermarkMs() and not state.exists:
-            # The month is already closed: these reports came too late and are dropped.
-            seen = 0
+        if end_ms <= state.getCurrentWatermarkMs():
+            # The month is closed: these reports came too late and are dropped. If the
+            # month is still held, it is emitted now, without them.
+            if state.exists:
+                (count,) = state.get
+                state.remove()
+                yield pd.DataFrame({"month": [month], "accidents": [int(count)]})
+            return
         if seen or state.exists:
             total = (state.get[0] if state.exists else 0) + seen
             state.update((total,))
