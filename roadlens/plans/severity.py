@@ -75,8 +75,8 @@ def monthly_casualty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = once_per_key(read_table(spark, data_dir, ACCIDENTS).select(KEY, "Date"), [KEY]).select(
         KEY, F.date_format(parse_dmy_date("Date"), "yyyy-MM").alias("month")
     ).filter(F.col("month").isNotNull())
-    cas = read_table(spark, data_dir, CASUALTIES).groupBy(KEY, SEVERITY).agg(F.count(F.lit(1)).alias("__n"))
-    return cas.join(acc, KEY).groupBy("month", SEVERITY).agg(F.sum("__n").alias("casualties"))
+    cas = read_table(spark, data_dir, CASUALTIES).select(KEY, SEVERITY)
+    return cas.join(acc, KEY).groupBy("month", SEVERITY).agg(F.count(F.lit(1)).alias("casualties"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,20 +120,19 @@ def grid_square_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def make_model_severity_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most involved make-models (spelling variants merged) and their severe share.
 
-    Vehicles are first counted per (accident, normalised name), which collapses the hot
-    make-model inside each partition, then joined to the accident's severity.
+    Vehicles are joined to their accident's severity on the key; the per-name count then
+    has a map-side partial step, so the make-model that holds a large share of all
+    vehicles is collapsed on each executor before the shuffle.
     """
     veh = read_table(spark, data_dir, VEHICLES).select(KEY, normalize_name("Vehicle_Make_Model").alias("name"))
     veh = veh.filter(F.col("name").isNotNull() & (F.col("name") != ""))
-    per_key = veh.groupBy(KEY, "name").agg(F.count(F.lit(1)).alias("__n"))
     acc = _accidents_once(spark, data_dir, "Accident_Severity")
-    joined = per_key.join(acc, KEY, "left")
-    per_name = joined.groupBy("name").agg(
-        F.sum("__n").alias("vehicles"),
-        F.sum(F.when(fatal_or_serious("Accident_Severity"), F.col("__n")).otherwise(0)).alias("in_fatal_or_serious"),
+    per_name = veh.join(acc, KEY, "left").groupBy("name").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count_if(fatal_or_serious("Accident_Severity")).alias("in_fatal_or_serious"),
     )
     ranked = top_k(per_name, 25, [F.col("vehicles").desc(), F.col("name")])
-    return ranked.select("rank", "name", "vehicles", F.col("in_fatal_or_serious").cast("bigint"))
+    return ranked.select("rank", "name", "vehicles", "in_fatal_or_serious")
 
 
 def casualty_pairs(tables: dict[str, DataFrame]) -> DataFrame:
@@ -168,16 +167,14 @@ def driver_age_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_severity_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined casualties per (accident severity, casualty severity): the label leak."""
-    acc = drop_incomplete(read_table(spark, data_dir, ACCIDENTS))
-    cas = drop_incomplete(read_table(spark, data_dir, CASUALTIES))
-    left = acc.groupBy(KEY, "Accident_Severity").agg(F.count(F.lit(1)).alias("__a"))
-    right = cas.groupBy(KEY, SEVERITY).agg(F.count(F.lit(1)).alias("__c"))
-    return (
-        left.join(right, KEY)
-        .groupBy("Accident_Severity", SEVERITY)
-        .agg(F.sum(F.col("__a") * F.col("__c")).alias("row_count"))
-    )
+    """Joined casualties per (accident severity, casualty severity): the label leak.
+
+    Both cleaned tables are narrowed to the key and the severity before the join, and the
+    final count is a partial aggregate over at most a handful of pairs.
+    """
+    acc = drop_incomplete(read_table(spark, data_dir, ACCIDENTS)).select(KEY, "Accident_Severity")
+    cas = drop_incomplete(read_table(spark, data_dir, CASUALTIES)).select(KEY, SEVERITY)
+    return acc.join(cas, KEY).groupBy("Accident_Severity", SEVERITY).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def approx_distinct_areas_by_force(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
