@@ -35,30 +35,41 @@ def value_counts(df: DataFrame, column: str, count: str = "row_count") -> DataFr
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count))
 
 
+def _long(df: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame:
+    """One row per (input row, column): ``position`` and the value as a double.
+
+    The unpivot is pipelined inside the scan's generated code; the aggregation that
+    follows groups by ``position`` only, so each partition keeps one small state per
+    column and ships it through the shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("double").alias("x")) for i, c in enumerate(columns)])
+    return df.select(*extra, F.inline(pairs))
+
+
+def _names(spark, columns: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, position int")
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str], minus_one: bool = True) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each column, as doubles.
 
-    One aggregation pass for all columns. ``stddev`` is null with fewer than two values.
+    One pass over ``df`` for all columns. ``stddev`` is null with fewer than two values.
     ``minus_one`` counts the -1 code, which otherwise enters the statistics as a value.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-            F.count_if(x == F.lit(-1.0)).alias(f"neg{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        [F.lit(c), F.lit(i), F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"neg{i}")]
-        for i, c in enumerate(columns)
-    ]
-    names = ["feature", "position", "count", "mean", "stddev", "min", "max", "minus_one"]
-    out = _stack(wide, rows, names)
+    x = F.col("x")
+    stats = _long(df, columns).groupBy("position").agg(
+        F.count(x).alias("count"),
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("stddev"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        F.count_if(x == F.lit(-1.0)).alias("minus_one"),
+    )
+    names = _names(df.sparkSession, columns)
+    out = F.broadcast(names).join(stats, "position", "left").select(
+        "feature", "position", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "max",
+        F.coalesce("minus_one", F.lit(0)).alias("minus_one"),
+    )
     return out if minus_one else out.drop("minus_one")
 
 
@@ -77,24 +88,41 @@ def describe_numeric(df: DataFrame, column: str) -> DataFrame:
 def missingness(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: nulls (NaN included), -1 codes in integer columns, blank strings.
 
-    One aggregation pass over the table. ``minus_one_count`` is null for non-integer
-    columns and ``blank_count`` is null for non-string columns.
+    One pass over the table: each row is unpivoted, inside generated code, into one
+    (position, flags) row per column and summed per position. ``minus_one_count`` is null
+    for non-integer columns and ``blank_count`` is null for non-string columns.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(df.schema.fields):
-        aggs.append(F.count_if(is_null_or_nan(f.name, f.dataType)).alias(f"null{i}"))
-        if isinstance(f.dataType, IntegerType):
-            aggs.append(F.count_if(F.col(f.name) == F.lit(-1)).alias(f"neg{i}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(F.col(f.name).rlike(r"^\s*$")).alias(f"blank{i}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        neg = F.col(f"neg{i}") if isinstance(f.dataType, IntegerType) else F.lit(None).cast("bigint")
-        blank = F.col(f"blank{i}") if isinstance(f.dataType, StringType) else F.lit(None).cast("bigint")
-        rows.append([F.lit(table_name), F.lit(f.name), F.col("rows"), F.col(f"null{i}"), neg, blank])
-    names = ["table_name", "column_name", "row_count", "null_count", "minus_one_count", "blank_count"]
-    return _stack(wide, rows, names)
+    fields = df.schema.fields
+    flags = []
+    for i, f in enumerate(fields):
+        c = F.col(f.name)
+        neg = (c == F.lit(-1)).cast("int") if isinstance(f.dataType, IntegerType) else F.lit(0)
+        blank = c.rlike(r"^\s*$").cast("int") if isinstance(f.dataType, StringType) else F.lit(0)
+        flags.append(F.struct(
+            F.lit(i).alias("position"),
+            is_null_or_nan(f.name, f.dataType).cast("int").alias("is_null"),
+            F.coalesce(neg, F.lit(0)).alias("is_minus_one"),
+            F.coalesce(blank, F.lit(0)).alias("is_blank"),
+        ))
+    sums = df.select(F.inline(F.array(*flags))).groupBy("position").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("is_null").cast("bigint").alias("null_count"),
+        F.sum("is_minus_one").cast("bigint").alias("minus_one_count"),
+        F.sum("is_blank").cast("bigint").alias("blank_count"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(f.name, i, isinstance(f.dataType, IntegerType), isinstance(f.dataType, StringType)) for i, f in enumerate(fields)],
+        "column_name string, position int, is_int boolean, is_string boolean",
+    )
+    zero = F.lit(0).cast("bigint")
+    return F.broadcast(names).join(sums, "position", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce("row_count", zero).alias("row_count"),
+        F.coalesce("null_count", zero).alias("null_count"),
+        F.when(F.col("is_int"), F.coalesce("minus_one_count", zero)).alias("minus_one_count"),
+        F.when(F.col("is_string"), F.coalesce("blank_count", zero)).alias("blank_count"),
+    )
 
 
 def coded_value_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -114,17 +142,13 @@ def coded_value_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -
 def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Pearson correlation of each column (as double) with ``label``, one pass.
 
-    Null when either side has zero variance.
+    Null when either side has zero variance (or there are no rows).
     """
-    y = F.col(label).cast("double")
-    aggs = [F.stddev_pop(y).alias("sy")]
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.corr(x, y).alias(f"r{i}"), F.stddev_pop(x).alias(f"sx{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns):
-        defined = (F.col(f"sx{i}") > 0) & (F.col("sy") > 0) & ~F.isnan(F.col(f"r{i}"))
-        value = F.when(defined, F.greatest(F.least(F.col(f"r{i}"), F.lit(1.0)), F.lit(-1.0)))
-        rows.append([F.lit(c), F.lit(i), value])
-    return _stack(wide, rows, ["feature", "position", "correlation"])
+    long = _long(df, columns, label).withColumn("__y", F.col(label).cast("double"))
+    stats = long.groupBy("position").agg(
+        F.corr("x", "__y").alias("r"), F.stddev_pop("x").alias("sx"), F.stddev_pop("__y").alias("sy")
+    )
+    defined = (F.col("sx") > 0) & (F.col("sy") > 0) & ~F.isnan(F.col("r"))
+    value = F.when(defined, F.greatest(F.least(F.col("r"), F.lit(1.0)), F.lit(-1.0)))
+    names = _names(df.sparkSession, columns)
+    return F.broadcast(names).join(stats, "position", "left").select("feature", "position", value.alias("correlation"))

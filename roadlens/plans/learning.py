@@ -27,6 +27,8 @@ from roadlens.plans.modelling import (
     SPLIT_KEY,
     TRAIN_RATIO,
     build_modelling_table,
+    rebalanced,
+    split,
     train_test,
 )
 from roadlens.schemas import FEATURES, LABEL, NON_NEGATIVE_FEATURES, ROW_ID
@@ -40,10 +42,36 @@ def _with(columns) -> list[str]:
     return list(dict.fromkeys([*OUT, *columns]))
 
 
+class AssembledParts:
+    """T and E with a ``features`` vector, taken from one persisted, assembled sample.
+
+    The joins, sampling and assembly run once; the iterative fits read T from the cache
+    and scoring reads E from it. Call :meth:`release` when the results are written.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, columns=FEATURES):
+        m = build_modelling_table(spark, data_dir)
+        parts = split(rebalanced(m)).select(*_with(columns), "part")
+        self.cached = assemble_features(parts, columns).persist(StorageLevel.MEMORY_AND_DISK)
+        self.train = self.cached.filter(F.col("part") == "train").drop("part")
+        self.test = self.cached.filter(F.col("part") == "test").drop("part")
+
+    def release(self) -> None:
+        self.cached.unpersist()
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str, parts: AssembledParts) -> DataFrame:
+    """Write a job's result as a table, release the cached sample and return the table."""
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    parts.release()
+    return spark.read.parquet(path)
+
+
 def assembled_parts(spark: SparkSession, data_dir: str, columns=FEATURES) -> tuple[DataFrame, DataFrame]:
-    """(T, E) with a ``features`` vector; T is persisted for iterative fits."""
+    """(T, E) with a ``features`` vector, computed lazily (not cached)."""
     train, test = train_test(spark, data_dir)
-    t = assemble_features(train.select(*_with(columns)), columns).persist(StorageLevel.MEMORY_AND_DISK)
+    t = assemble_features(train.select(*_with(columns)), columns)
     e = assemble_features(test.select(*_with(columns)), columns)
     return t, e
 
@@ -63,10 +91,9 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_predictions(spark: SparkSession, data_dir: str):
     """(fitted depth-5 entropy tree, predictions on E)."""
-    t, e = assembled_parts(spark, data_dir)
-    model = ml.fit_decision_tree(t)
-    t.unpersist()
-    return model, ml.score(model, e, OUT)
+    parts = AssembledParts(spark, data_dir)
+    model = ml.fit_decision_tree(parts.train)
+    return model, _written(spark, ml.score(model, parts.test, OUT), "tree_predictions", parts)
 
 
 def decision_tree_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +103,9 @@ def decision_tree_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_predictions(spark: SparkSession, data_dir: str):
     """(fitted default random forest, predictions on E)."""
-    t, e = assembled_parts(spark, data_dir)
-    model = ml.fit_random_forest(t)
-    t.unpersist()
-    return model, ml.score(model, e, OUT)
+    parts = AssembledParts(spark, data_dir)
+    model = ml.fit_random_forest(parts.train)
+    return model, _written(spark, ml.score(model, parts.test, OUT), "forest_predictions", parts)
 
 
 def random_forest_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +115,9 @@ def random_forest_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_predictions(spark: SparkSession, data_dir: str):
     """(fitted linear SVM, predictions with margins on E)."""
-    t, e = assembled_parts(spark, data_dir)
-    model = ml.fit_linear_svm(t)
-    t.unpersist()
-    return model, ml.score(model, e, OUT, margin=True)
+    parts = AssembledParts(spark, data_dir)
+    model = ml.fit_linear_svm(parts.train)
+    return model, _written(spark, ml.score(model, parts.test, OUT, margin=True), "svm_predictions", parts)
 
 
 def linear_svm_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,23 +165,24 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def four_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree, forest, linear SVM and naive Bayes on the same test rows, one report."""
-    t, e = assembled_parts(spark, data_dir)
+    parts = AssembledParts(spark, data_dir)
+    t, e = parts.train, parts.test
     scored = {
         "DecisionTree": ml.score(ml.fit_decision_tree(t), e, OUT),
         "RandomForest": ml.score(ml.fit_random_forest(t), e, OUT),
         "LinearSVM": ml.score(ml.fit_linear_svm(t), e, OUT),
     }
-    t.unpersist()
     scored["NaiveBayes"] = naive_bayes_predictions(spark, data_dir)[1]
-    return report_columns(compare_scored_tables(scored), legacy_accuracy=False, test_rows=True)
+    report = report_columns(compare_scored_tables(scored), legacy_accuracy=False, test_rows=True)
+    return _written(spark, report, "four_model_comparison", parts)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 2):
     """(fitted k-means on unscaled T, centre table, each training row's cluster)."""
-    t, _ = assembled_parts(spark, data_dir)
-    model = ml.fit_kmeans(t, k=k)
+    parts = AssembledParts(spark, data_dir)
+    model = ml.fit_kmeans(parts.train, k=k)
     centres = ml.cluster_table(spark, model, FEATURES)
-    return model, centres, ml.assign_clusters(model, t, OUT)
+    return model, centres, _written(spark, ml.assign_clusters(model, parts.train, OUT), "training_clusters", parts)
 
 
 def kmeans_two_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,31 +204,32 @@ def kmeans_scaled_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFrame:
     """Cost (sum of squared distances) and smallest cluster of k-means for k = 2..8."""
-    t, _ = assembled_parts(spark, data_dir)
+    parts = AssembledParts(spark, data_dir)
     rows = []
     for k in ks:
-        model = ml.fit_kmeans(t, k=k)
+        model = ml.fit_kmeans(parts.train, k=k)
         summary = model.summary
         rows.append((int(k), float(summary.trainingCost), int(min(summary.clusterSizes))))
-    t.unpersist()
+    parts.release()
     return spark.createDataFrame(rows, "k int, cost double, smallest_cluster bigint")
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted tree, load it back and score E; ``same`` compares both predictions."""
-    t, e = assembled_parts(spark, data_dir)
-    model = ml.fit_decision_tree(t)
-    t.unpersist()
+    parts = AssembledParts(spark, data_dir)
+    e = parts.test
+    model = ml.fit_decision_tree(parts.train)
     path = fresh_path(spark, "decision_tree")
     ml.save_model(model, path)
     loaded = ml.load_decision_tree(path)
     by_loaded = loaded.transform(e).select(*OUT, "features", F.col("prediction").alias("__loaded"))
     both = model.transform(by_loaded)
-    return both.select(
+    out = both.select(
         *OUT,
         F.col("__loaded").cast("double").alias("prediction"),
         (F.col("__loaded") == F.col("prediction")).alias("same"),
     )
+    return _written(spark, out, "saved_model_scoring", parts)
 
 
 def train_only_rebalance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

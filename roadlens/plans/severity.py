@@ -217,3 +217,31 @@ def approx_heavy_make_models(spark: SparkSession, data_dir: str, min_share: floa
     total = veh.count()
     shares = counts.withColumn("share", F.col("__n") / F.lit(float(max(total, 1))))
     return shares.filter(F.col("share") >= min_share).select("name", "share")
+
+
+def casualty_severity_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatal-or-serious rate of casualties by the type of their own vehicle.
+
+    Uses the casualty-to-own-vehicle join of the cleaned tables, so a casualty counts
+    once, not once per vehicle of the accident.
+    """
+    tables = {n: drop_incomplete(df) for n, df in read_tables(spark, data_dir).items()}
+    return (
+        casualty_pairs(tables)
+        .groupBy("Vehicle_Type")
+        .agg(F.count(F.lit(1)).alias("casualties"), F.count_if(fatal_or_serious(SEVERITY)).alias("fatal_or_serious"))
+        .withColumn("rate", ratio("fatal_or_serious", "casualties"))
+    )
+
+
+def monthly_severity_rate_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casualties and fatal-or-serious rate per (police force, month of the accident date).
+
+    Casualties with a known severity are pre-aggregated per accident, joined to the
+    accident (once per key, readable dates only) and summed per force and month.
+    """
+    acc = once_per_key(read_table(spark, data_dir, ACCIDENTS).select(KEY, "Police_Force", "Date"), [KEY]).select(
+        KEY, "Police_Force", F.date_format(parse_dmy_date("Date"), "yyyy-MM").alias("month")
+    ).filter(F.col("month").isNotNull())
+    joined = _casualties_per_accident(spark, data_dir).join(acc, KEY)
+    return _rate_by(joined, "Police_Force", "month")
