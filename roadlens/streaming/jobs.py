@@ -89,15 +89,18 @@ def score_stream(
 
 def monthly_count_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, lateness_days: int = 31,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1, salt_buckets: int = 16,
 ) -> None:
     """Count accidents per calendar month of their date, closing each month late.
 
     Event time is the accident date. The watermark trails the latest date seen by
     ``lateness_days``; a month is closed, emitted once and its state dropped when the
-    watermark passes the month's end. Reports older than the watermark are dropped, so
-    a report for a closed month never changes its count. The per-month state is one
-    count; rows reach the stateful step already reduced to (month, event time).
+    watermark passes the month's end. Reports for a month that is already closed are
+    dropped, so a closed month's count never changes.
+
+    A busy month is split over ``salt_buckets`` groups (by a hash of the accident key),
+    each with its own one-number state, so no single task receives all of a month's
+    rows. The table holds one row per (month, bucket); :func:`monthly_counts` sums them.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -111,6 +114,7 @@ def monthly_count_stream(
         .filter(F.col("accident_date").isNotNull())
         .select(
             F.date_format("accident_date", "yyyy-MM").alias("month"),
+            F.pmod(F.xxhash64(KEY), F.lit(salt_buckets)).cast("int").alias("bucket"),
             F.col("accident_date").cast("timestamp").alias("event_time"),
         )
         .withWatermark("event_time", f"{lateness_days} days")
@@ -119,11 +123,19 @@ def monthly_count_stream(
     def close_months(key, batches, state):
         import pandas as pd
 
-        (month,) = key
+        month, bucket = key
+        empty = pd.DataFrame({
+            "month": pd.Series([], dtype=str), "bucket": pd.Series([], dtype="int32"),
+            "accidents": pd.Series([], dtype="int64"),
+        })
+
+        def closed(count):
+            return pd.DataFrame({"month": [month], "bucket": [int(bucket)], "accidents": [int(count)]})
+
         if state.hasTimedOut:
             (count,) = state.get
             state.remove()
-            yield pd.DataFrame({"month": [month], "accidents": [int(count)]})
+            yield closed(count)
             return
         end = pd.Timestamp(month + "-01", tz="UTC") + pd.offsets.MonthBegin(1)
         end_ms = int(end.value // 1_000_000)
@@ -134,19 +146,27 @@ def monthly_count_stream(
             if state.exists:
                 (count,) = state.get
                 state.remove()
-                yield pd.DataFrame({"month": [month], "accidents": [int(count)]})
+                yield closed(count)
             return
         if seen or state.exists:
             total = (state.get[0] if state.exists else 0) + seen
             state.update((total,))
             state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"month": pd.Series([], dtype=str), "accidents": pd.Series([], dtype="int64")})
+        yield empty
 
-    closed = events.groupBy("month").applyInPandasWithState(
+    closed_months = events.groupBy("month", "bucket").applyInPandasWithState(
         close_months,
-        outputStructType="month string, accidents long",
+        outputStructType="month string, bucket int, accidents long",
         stateStructType="accidents long",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    _run(closed.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir))
+    _run(
+        closed_months.writeStream.format("parquet").option("path", table_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+
+
+def monthly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Closed months and their accident counts from :func:`monthly_count_stream`'s table."""
+    return spark.read.parquet(table_dir).groupBy("month").agg(F.sum("accidents").cast("bigint").alias("accidents"))

@@ -111,5 +111,5 @@ def test_monthly_counts_close_months_and_drop_late_reports(spark, scratch):
     for name in ("1.csv", "2.csv", "3.csv", "4.csv"):
         _land(src, landing, [name])
     jobs.monthly_count_stream(spark, landing, table, ckpt, lateness_days=31)
-    got = {r["month"]: r["accidents"] for r in spark.read.parquet(table).collect()}
+    got = {r["month"]: r["accidents"] for r in jobs.monthly_counts(spark, table).collect()}
     assert got == {"2015-01": 3, "2015-02": 2}

@@ -123,3 +123,19 @@ def test_four_model_comparison(spark, mid_dir, test_rows):
     n = rows.count()
     assert all(r["test_rows"] == n for r in report)
     assert all(r["accuracy"] > majority for r in report if r["ModelName"] != "NaiveBayes")
+
+
+def test_kmeans_assigns_each_row_to_its_nearest_centre(spark, small_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    model, centres, assigned = learning.kmeans_clusters(spark, small_dir)
+    parts = learning.AssembledParts(spark, small_dir)
+    rows = (
+        parts.train.select(*ROW, vector_to_array("features").alias("x"))
+        .join(assigned, ROW[:3] + ["label"]).select("x", "cluster").collect()
+    )
+    parts.release()
+    c = model.clusterCenters()
+    for r in rows:
+        d = [sum((a - b) ** 2 for a, b in zip(r["x"], centre)) for centre in c]
+        assert d[r["cluster"]] <= min(d) * (1 + 1e-9) + 1e-9
