@@ -88,11 +88,42 @@ def describe_numeric(df: DataFrame, column: str) -> DataFrame:
 def missingness(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: nulls (NaN included), -1 codes in integer columns, blank strings.
 
-    One pass over the table: each row is unpivoted, inside generated code, into one
-    (position, flags) row per column and summed per position. ``minus_one_count`` is null
-    for non-integer columns and ``blank_count`` is null for non-string columns.
+    One pass over the table. ``minus_one_count`` is null for non-integer columns and
+    ``blank_count`` is null for non-string columns. When all measures fit within Spark's
+    generated-code field limit they are computed as one wide aggregation; wider tables
+    are unpivoted into (position, flags) rows and summed per position instead, which
+    stays in generated code at any width.
     """
     fields = df.schema.fields
+    measures = 1 + len(fields) + sum(
+        isinstance(f.dataType, (IntegerType, StringType)) for f in fields
+    )
+    limit = int(df.sparkSession.conf.get("spark.sql.codegen.maxFields", "100"))
+    return _missingness_wide(df, table_name) if measures <= limit else _missingness_long(df, table_name)
+
+
+def _missingness_wide(df: DataFrame, table_name: str) -> DataFrame:
+    """One aggregate per measure and column, then stacked into rows."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(df.schema.fields):
+        aggs.append(F.count_if(is_null_or_nan(f.name, f.dataType)).alias(f"null{i}"))
+        if isinstance(f.dataType, IntegerType):
+            aggs.append(F.count_if(F.col(f.name) == F.lit(-1)).alias(f"neg{i}"))
+        if isinstance(f.dataType, StringType):
+            aggs.append(F.count_if(F.col(f.name).rlike(r"^\s*$")).alias(f"blank{i}"))
+    wide = df.agg(*aggs)
+    rows = []
+    for i, f in enumerate(df.schema.fields):
+        neg = F.col(f"neg{i}") if isinstance(f.dataType, IntegerType) else F.lit(None).cast("bigint")
+        blank = F.col(f"blank{i}") if isinstance(f.dataType, StringType) else F.lit(None).cast("bigint")
+        rows.append([F.lit(table_name), F.lit(f.name), F.col("rows"), F.col(f"null{i}"), neg, blank])
+    names = ["table_name", "column_name", "row_count", "null_count", "minus_one_count", "blank_count"]
+    return _stack(wide, rows, names)
+
+
+def _missingness_long(df: DataFrame, table_name: str) -> DataFrame:
+    """Each row unpivoted into (position, flags) rows, summed per position."""
+    fields = df.schema.fields
     flags = []
     for i, f in enumerate(fields):
         c = F.col(f.name)

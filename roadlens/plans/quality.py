@@ -57,16 +57,20 @@ def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated rows per table; writes each table once per distinct row.
+    """Repeated rows per table; writes each table with one copy of every distinct row.
 
-    The de-duplicated copy of each table is written with a ``copies`` column (how often
-    the row was delivered); the summary is then read from that much smaller table.
+    The raw table is read once: its distinct rows, with how often each was delivered,
+    are written to a staging table. The de-duplicated table (the source columns only) and
+    the summary are both derived from that staging table, which is never larger than the
+    source.
     """
     parts = []
     for name, df in read_tables(spark, data_dir).items():
-        path = fresh_path(spark, f"distinct_{name}")
-        q.distinct_rows_with_copies(df).write.parquet(path)
-        parts.append(q.repeated_rows_summary(spark.read.parquet(path), name, NATURAL_KEYS[name]))
+        staging = fresh_path(spark, f"distinct_copies_{name}")
+        q.distinct_rows_with_copies(df).write.parquet(staging)
+        distinct = spark.read.parquet(staging)
+        distinct.drop("copies").write.parquet(fresh_path(spark, f"distinct_{name}"))
+        parts.append(q.repeated_rows_summary(distinct, name, NATURAL_KEYS[name]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -131,3 +131,13 @@ def test_null_label_or_prediction_is_left_out(spark):
     assert (counts["tp"], counts["fp"]) == (1, 1)
     assert misclassified_rows(df).count() == 1
     assert not math.isnan(ev.test_error(df).first()["test_error"])
+
+
+def test_missingness_wide_and_long_agree(spark, odd_dir):
+    from roadlens.operators import profiling
+    from roadlens.sources import read_table
+
+    df = read_table(spark, odd_dir, "vehicles")
+    wide = sorted(map(tuple, profiling._missingness_wide(df, "vehicles").collect()))
+    long = sorted(map(tuple, profiling._missingness_long(df, "vehicles").collect()))
+    assert wide == long
