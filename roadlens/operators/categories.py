@@ -45,17 +45,25 @@ def dictionary_size(dictionary: DataFrame, index_name: str) -> int:
     return dictionary.filter(F.col("index_name") == index_name).count()
 
 
-def encode(df: DataFrame, dictionary: DataFrame, column: str, output: str, index_name: str | None = None) -> DataFrame:
+def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
+    """Number of values of every dictionary, from one small aggregation (one row per name)."""
+    return {r["index_name"]: r["n"] for r in dictionary.groupBy("index_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def encode(
+    df: DataFrame, dictionary: DataFrame, column: str, output: str, index_name: str | None = None,
+    size: int | None = None,
+) -> DataFrame:
     """Add ``output``: the dictionary index of ``column``.
 
     Values absent from the dictionary, and null, get the next free index (the dictionary
     size). The lookup is a left join; Spark broadcasts the dictionary when its measured
     size is under the broadcast threshold and otherwise shuffles, with adaptive skew
-    handling for hot values.
+    handling for hot values. Pass ``size`` (see :func:`dictionary_sizes`) to skip counting.
     """
     name = index_name or column
     entries = dictionary.filter(F.col("index_name") == name)
-    size = float(entries.count())
+    size = float(entries.count() if size is None else size)
     lookup = entries.select(F.col("value").alias("__value"), F.col("idx").alias(output))
     joined = df.join(lookup, F.col(column).cast("string") == F.col("__value"), "left").drop("__value")
     return joined.withColumn(output, F.coalesce(F.col(output), F.lit(size)))

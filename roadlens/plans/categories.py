@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators.categories import decode, encode, fit_frequency_index
+from roadlens.operators.categories import decode, dictionary_sizes, encode, fit_frequency_index
 from roadlens.plans.modelling import train_test
 from roadlens.schemas import AREA_CODES, KEY, ROW_ID
 
@@ -27,9 +27,10 @@ def encoded_test_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     """(E with LAH_num and LoAL_num from T's dictionaries, the same without the source text)."""
     train, test = train_test(spark, data_dir)
     dictionary = fit_frequency_index(train, AREA_CODES)
+    sizes = dictionary_sizes(dictionary)
     encoded = test
     for column, name in AREA_CODES.items():
-        encoded = encode(encoded, dictionary, column, name, index_name=name)
+        encoded = encode(encoded, dictionary, column, name, index_name=name, size=sizes.get(name, 0))
     return encoded, encoded.drop(*AREA_CODES.keys())
 
 

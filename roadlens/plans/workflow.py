@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import models as ml
-from roadlens.operators.categories import encode, fit_frequency_index
+from roadlens.operators.categories import dictionary_sizes, encode, fit_frequency_index
 from roadlens.operators.cleaning import drop_incomplete
 from roadlens.operators.evaluation import compare_scored_tables
 from roadlens.operators.features import assemble_features
@@ -61,16 +61,18 @@ def run_severity_workflow(
     test = sample.filter(F.col("part") == "test").drop("part")
 
     dictionary = fit_frequency_index(train, CATEGORY_INDEXES)
+    sizes = dictionary_sizes(dictionary)
     for column, name in CATEGORY_INDEXES.items():
-        train = encode(train, dictionary, column, name, index_name=name)
-        test = encode(test, dictionary, column, name, index_name=name)
+        train = encode(train, dictionary, column, name, index_name=name, size=sizes.get(name, 0))
+        test = encode(test, dictionary, column, name, index_name=name, size=sizes.get(name, 0))
 
     longitude = describe_numeric(train, "Longitude")
     labels = value_counts(sample, LABEL)
 
     keep = [*ROW_ID, LABEL]
     t = assemble_features(train, FEATURES).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
-    e = assemble_features(test, FEATURES).select(*keep, "features")
+    # Every model scores the same test rows: keep them once instead of re-deriving them.
+    e = assemble_features(test, FEATURES).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
 
     kmeans = ml.fit_kmeans(t, k=2, seed=1234)
     centres = ml.cluster_table(spark, kmeans, FEATURES)
@@ -82,6 +84,7 @@ def run_severity_workflow(
     scored = {name: ml.score(model, e, keep) for name, model in models.items()}
     report = compare_scored_tables(scored, legacy_accuracy=True)
     write_report_csv(report, report_dir, ["model_order"], REPORT_COLUMNS)
+    e.unpersist()
     t.unpersist()
     models["KMeans"] = kmeans
     return WorkflowResult(

@@ -115,7 +115,8 @@ def monthly_count_stream(
         .select(
             F.date_format("accident_date", "yyyy-MM").alias("month"),
             F.pmod(F.xxhash64(KEY), F.lit(salt_buckets)).cast("int").alias("bucket"),
-            F.col("accident_date").cast("timestamp").alias("event_time"),
+            # UTC midnight of the date, whatever the session time zone.
+            F.timestamp_seconds(F.unix_date("accident_date").cast("bigint") * 86400).alias("event_time"),
         )
         .withWatermark("event_time", f"{lateness_days} days")
     )
