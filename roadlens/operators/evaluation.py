@@ -46,8 +46,8 @@ def confusion_counts(
 def metric_columns(legacy_accuracy: bool = False) -> list[Column]:
     """recall, precision, accuracy and F1 from columns tp, tn, fp, fn.
 
-    ``legacy_accuracy`` adds (tp + tn) / (tp + 2 fn + fp), the flawed formula of an older
-    report, kept only so its published numbers can be compared.
+    ``legacy_accuracy`` adds (tp + tn) / (tp + 2 fn + fp), a legacy accuracy definition
+    (it can exceed 1), kept only so reports computed with it can be compared.
     """
     tp, tn, fp, fn = (F.col(c) for c in ("tp", "tn", "fp", "fn"))
     cols = [

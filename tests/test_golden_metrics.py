@@ -1,4 +1,4 @@
-"""The published comparison report: counts that reproduce its numbers, and its CSV layout."""
+"""A known comparison report: counts that reproduce its numbers, and the report CSV layout."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from roadlens.operators.evaluation import compare_scored_tables, report_columns
 from roadlens.sources import read_report_csv, write_report_csv
 from roadlens.plans.exports import REPORT_SCHEMA
 
-# The smallest whole confusion counts (tp, tn, fp, fn) that fit the published report.
+# The smallest whole confusion counts (tp, tn, fp, fn) that reproduce the known report.
 COUNTS = {"DecisionTree": (43, 39, 0, 2), "RandomForest": (43, 39, 0, 2), "LinearSVM": (45, 39, 0, 0)}
-PUBLISHED = {
+KNOWN = {
     "DecisionTree": (0.955555555556, 1.74468085106, 0.977272727273, 1.0),
     "RandomForest": (0.955555555556, 1.74468085106, 0.977272727273, 1.0),
     "LinearSVM": (1.0, 1.86666666667, 1.0, 1.0),
@@ -30,9 +30,9 @@ def report(spark):
     return compare_scored_tables(scored, legacy_accuracy=True)
 
 
-def test_published_numbers(report):
+def test_known_numbers(report):
     rows = {r["ModelName"]: r for r in report.collect()}
-    for name, (recall, legacy, f1, precision) in PUBLISHED.items():
+    for name, (recall, legacy, f1, precision) in KNOWN.items():
         r = rows[name]
         assert r["recall"] == pytest.approx(recall, abs=1e-10)
         assert r["legacy_accuracy"] == pytest.approx(legacy, abs=1e-10)
