@@ -40,14 +40,22 @@ def _long(df: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame:
 
     The unpivot is pipelined inside the scan's generated code; the aggregation that
     follows groups by ``position`` only, so each partition keeps one small state per
-    column and ships it through the shuffle.
+    column and ships it through the shuffle. One all-null row per position is added, so
+    every column gets an output row even when ``df`` is empty.
     """
     pairs = F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("double").alias("x")) for i, c in enumerate(columns)])
-    return df.select(*extra, F.inline(pairs))
+    rows = df.select(*extra, F.inline(pairs))
+    seed = df.sparkSession.range(len(columns)).select(
+        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in extra],
+        F.col("id").cast("int").alias("position"),
+        F.lit(None).cast("double").alias("x"),
+    )
+    return rows.unionByName(seed)
 
 
-def _names(spark, columns: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, position int")
+def _name_of(columns: Sequence[str]) -> Column:
+    """The column name at ``position``, looked up in a literal array (no join)."""
+    return F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("position") + 1)
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str], minus_one: bool = True) -> DataFrame:
@@ -65,10 +73,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str], minus_one: bool = Tr
         F.max(x).alias("max"),
         F.count_if(x == F.lit(-1.0)).alias("minus_one"),
     )
-    names = _names(df.sparkSession, columns)
-    out = F.broadcast(names).join(stats, "position", "left").select(
-        "feature", "position", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "max",
-        F.coalesce("minus_one", F.lit(0)).alias("minus_one"),
+    out = stats.select(
+        _name_of(columns).alias("feature"), "position", "count", "mean", "stddev", "min", "max", "minus_one"
     )
     return out if minus_one else out.drop("minus_one")
 
@@ -135,24 +141,29 @@ def _missingness_long(df: DataFrame, table_name: str) -> DataFrame:
             F.coalesce(neg, F.lit(0)).alias("is_minus_one"),
             F.coalesce(blank, F.lit(0)).alias("is_blank"),
         ))
-    sums = df.select(F.inline(F.array(*flags))).groupBy("position").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    rows = df.select(F.inline(F.array(*flags))).withColumn("one", F.lit(1))
+    # One zero row per column, so every column is reported even for an empty table.
+    seed = df.sparkSession.range(len(fields)).select(
+        F.col("id").cast("int").alias("position"),
+        *[F.lit(0).alias(c) for c in ("is_null", "is_minus_one", "is_blank", "one")],
+    )
+    sums = rows.unionByName(seed).groupBy("position").agg(
+        F.sum("one").cast("bigint").alias("row_count"),
         F.sum("is_null").cast("bigint").alias("null_count"),
         F.sum("is_minus_one").cast("bigint").alias("minus_one_count"),
         F.sum("is_blank").cast("bigint").alias("blank_count"),
     )
-    names = df.sparkSession.createDataFrame(
-        [(f.name, i, isinstance(f.dataType, IntegerType), isinstance(f.dataType, StringType)) for i, f in enumerate(fields)],
-        "column_name string, position int, is_int boolean, is_string boolean",
-    )
-    zero = F.lit(0).cast("bigint")
-    return F.broadcast(names).join(sums, "position", "left").select(
+    at = F.col("position") + 1
+    name = F.element_at(F.array(*[F.lit(f.name) for f in fields]), at)
+    is_int = F.element_at(F.array(*[F.lit(isinstance(f.dataType, IntegerType)) for f in fields]), at)
+    is_string = F.element_at(F.array(*[F.lit(isinstance(f.dataType, StringType)) for f in fields]), at)
+    return sums.select(
         F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.coalesce("row_count", zero).alias("row_count"),
-        F.coalesce("null_count", zero).alias("null_count"),
-        F.when(F.col("is_int"), F.coalesce("minus_one_count", zero)).alias("minus_one_count"),
-        F.when(F.col("is_string"), F.coalesce("blank_count", zero)).alias("blank_count"),
+        name.alias("column_name"),
+        "row_count",
+        "null_count",
+        F.when(is_int, F.col("minus_one_count")).alias("minus_one_count"),
+        F.when(is_string, F.col("blank_count")).alias("blank_count"),
     )
 
 
@@ -181,5 +192,4 @@ def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> Dat
     )
     defined = (F.col("sx") > 0) & (F.col("sy") > 0) & ~F.isnan(F.col("r"))
     value = F.when(defined, F.greatest(F.least(F.col("r"), F.lit(1.0)), F.lit(-1.0)))
-    names = _names(df.sparkSession, columns)
-    return F.broadcast(names).join(stats, "position", "left").select("feature", "position", value.alias("correlation"))
+    return stats.select(_name_of(columns).alias("feature"), "position", value.alias("correlation"))

@@ -141,3 +141,16 @@ def test_missingness_wide_and_long_agree(spark, odd_dir):
     wide = sorted(map(tuple, profiling._missingness_wide(df, "vehicles").collect()))
     long = sorted(map(tuple, profiling._missingness_long(df, "vehicles").collect()))
     assert wide == long
+
+
+def test_profiles_of_an_empty_table_report_every_column(spark):
+    from roadlens.operators import profiling
+
+    df = spark.createDataFrame([], "a int, b double, c string")
+    described = {r["feature"]: r for r in profiling.describe_columns(df, ["a", "b"]).collect()}
+    assert set(described) == {"a", "b"} and described["a"]["count"] == 0 and described["a"]["mean"] is None
+    for build in (profiling._missingness_wide, profiling._missingness_long):
+        rows = {r["column_name"]: r for r in build(df, "t").collect()}
+        assert set(rows) == {"a", "b", "c"}
+        assert rows["a"]["row_count"] == 0 and rows["a"]["minus_one_count"] == 0 and rows["a"]["blank_count"] is None
+        assert rows["c"]["blank_count"] == 0 and rows["c"]["minus_one_count"] is None
