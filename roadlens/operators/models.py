@@ -126,8 +126,8 @@ def feature_importance_table(spark: SparkSession, model, feature_names: Sequence
 
 
 def save_model(model, path: str) -> None:
-    """Write a fitted model to a folder, replacing what is there."""
-    model.write().overwrite().save(path)
+    """Write a fitted model to a new folder (an existing folder is an error)."""
+    model.write().save(path)
 
 
 def load_decision_tree(path: str) -> DecisionTreeClassificationModel:

@@ -77,10 +77,10 @@ def inferred_schemas(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
     )
 
 
-def write_report_csv_roundtrip(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+def write_report_csv_roundtrip(spark: SparkSession, report: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a comparison report as CSV with a leading unnamed row number and read it back."""
     cols = ["ModelName", "recall", "accuracy", "f_one_score", "precision"]
-    write_report_folder(report.select(*cols, "model_order"), path, ["model_order"], cols)
+    write_report_folder(report.select(*cols, "model_order"), path, ["model_order"], cols, mode=mode)
     return read_report_csv(spark, path, REPORT_SCHEMA)
 
 
@@ -90,4 +90,5 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_order",
         F.when(F.col("ModelName") == "DecisionTree", 0).when(F.col("ModelName") == "RandomForest", 1).otherwise(2),
     )
-    return write_report_csv_roundtrip(spark, report, fresh_path(spark, "report_csv"))
+    # The folder is new and made by this run, so overwriting it replaces nothing else.
+    return write_report_csv_roundtrip(spark, report, fresh_path(spark, "report_csv"), mode="overwrite")

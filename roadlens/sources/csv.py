@@ -39,31 +39,35 @@ def read_csv_tables(
     }
 
 
-def write_csv(df: DataFrame, path: str, single_part: bool = False) -> None:
-    """Overwrite ``path`` with a headered CSV folder; nulls become empty fields.
+def write_csv(df: DataFrame, path: str, single_part: bool = False, mode: str = "errorifexists") -> None:
+    """Write a headered CSV folder at ``path``; nulls become empty fields.
 
+    The folder must not exist unless ``mode`` says otherwise ("overwrite" replaces it).
     ``single_part`` writes one file, which funnels the data through one task: use it only
     for small reports.
     """
     out = df.coalesce(1) if single_part else df
     (
-        out.write.mode("overwrite").option("header", True).option("emptyValue", '""')
+        out.write.mode(mode).option("header", True).option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
 
 
-def write_report_csv(report: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str] | None = None) -> None:
-    """Overwrite ``path`` with a report: a leading unnamed, 0-based row number, then ``columns``.
+def write_report_csv(
+    report: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str] | None = None,
+    mode: str = "errorifexists",
+) -> None:
+    """Write a report at ``path``: a leading unnamed, 0-based row number, then ``columns``.
 
     Rows are numbered in ``order_by`` order and the header line starts with an empty
     name, the layout of a pandas-style report. Doubles are written as shortest round-trip
     decimal text and nulls as empty fields. A report has one row per model, so it is
-    written as a single file.
+    written as a single file. The folder must not exist unless ``mode`` is "overwrite".
     """
     cols = list(columns) if columns else [c for c in report.columns if c not in order_by]
     numbered = global_index(report, order_by, "__row_number")
     out = numbered.select(F.col("__row_number").cast("int").alias(""), *cols).orderBy(F.col(""))
-    out.coalesce(1).write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    out.coalesce(1).write.mode(mode).option("header", True).option("emptyValue", "").csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -45,17 +45,30 @@ def label_count_stream(
     """Keep running casualty counts per severity label (null its own group).
 
     The counts are streaming-aggregation state in the checkpoint, so a restart continues
-    them; each batch overwrites the result table with the complete, current counts.
+    them. Each batch appends the complete, current counts as a new folder
+    ``epoch=<batch>/attempt=<id>`` (nothing is deleted or replaced); :func:`label_counts`
+    reads the latest committed batch.
     """
+    import uuid
+
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     counts = stream.groupBy(binary_label(SEVERITY).alias(LABEL)).agg(F.count(F.lit(1)).alias("row_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        batch.write.parquet(f"{table_dir.rstrip('/')}/epoch={batch_id}/attempt={uuid.uuid4().hex}")
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
 
 
+def label_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The counts of the latest committed batch written by :func:`label_count_stream`."""
+    published = spark.read.parquet(table_dir)
+    epoch = published.agg(F.max("epoch")).first()[0]
+    latest = published.filter(F.col("epoch") == epoch)
+    attempt = latest.agg(F.min("attempt")).first()[0]
+    return latest.filter(F.col("attempt") == attempt).select(LABEL, "row_count")
+
+
 def enrich_casualty_stream(
     spark: SparkSession, source_dir: str, schema: StructType, accidents: DataFrame, table_dir: str,
     checkpoint_dir: str, files_per_batch: int = 2,

@@ -78,7 +78,7 @@ def test_label_counts_continue_after_restart(spark, scratch):
         (f,) = [x for x in os.listdir(os.path.join(src, part)) if x.endswith(".parquet")]
         shutil.copyfile(os.path.join(src, part, f), os.path.join(landing, f"{i}.parquet"))
         jobs.label_count_stream(spark, landing, st, table, ckpt)
-    got = {r["label"]: r["row_count"] for r in spark.read.parquet(table).collect()}
+    got = {r["label"]: r["row_count"] for r in jobs.label_counts(spark, table).collect()}
     assert got == {0: 3, 1: 2, None: 1}
 
 
