@@ -23,14 +23,16 @@ def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "feat
 def fit_standardization(df: DataFrame, columns: Sequence[str]) -> list[tuple[float | None, float | None]]:
     """Mean and sample standard deviation of each column over ``df``, in one pass.
 
-    The result is one pair per column, so it is as small as the model it feeds.
+    The values are unpivoted to (position, value) and grouped by position, which keeps the
+    aggregation in generated code however many columns there are. The result is one pair
+    per column, as small as the model it feeds.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
-    return [(row[f"m{i}"], row[f"s{i}"]) for i in range(len(columns))]
+    from roadlens.operators.profiling import long_values
+
+    x = F.col("x")
+    rows = long_values(df, columns).groupBy("position").agg(F.avg(x).alias("m"), F.stddev_samp(x).alias("s")).collect()
+    stats = {r["position"]: (r["m"], r["s"]) for r in rows}
+    return [stats.get(i, (None, None)) for i in range(len(columns))]
 
 
 def standardized_array(columns: Sequence[str], stats: Sequence[tuple[float | None, float | None]]) -> Column:

@@ -154,21 +154,28 @@ class GaussianNaiveBayes:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], label: str = "label", var_floor: float = 1e-9):
-        y = F.col(label)
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for i, c in enumerate(features):
-            x = F.col(c).cast("double")
-            aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
-        per_class = df.filter(y.isNotNull()).groupBy(y.cast("double").alias("__class")).agg(*aggs).collect()
-        overall = df.agg(*[F.var_pop(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(features)]).first()
-        total = sum(r["n"] for r in per_class)
-        rows = sorted(per_class, key=lambda r: r["__class"])
-        floors = [var_floor * (overall[f"v{i}"] or 0.0) or var_floor for i in range(len(features))]
+        from roadlens.operators.profiling import long_values
+
+        x = F.col("x")
+        labelled = df.filter(F.col(label).isNotNull()).withColumn("__class", F.col(label).cast("double"))
+        counts = {r["__class"]: r["n"] for r in labelled.groupBy("__class").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # Per (class, feature) and per feature statistics from the unpivoted values, grouped
+        # by a handful of keys, so the aggregation stays in generated code.
+        long = long_values(labelled, features, "__class")
+        per_class = long.filter(F.col("__class").isNotNull()).groupBy("__class", "position").agg(
+            F.avg(x).alias("m"), F.var_pop(x).alias("v")
+        ).collect()
+        overall = {r["position"]: r["v"] for r in long.groupBy("position").agg(F.var_pop(x).alias("v")).collect()}
+        classes = sorted(counts)
+        total = sum(counts.values())
+        stats = {(r["__class"], r["position"]): (r["m"], r["v"]) for r in per_class}
+        n = len(features)
+        floors = [var_floor * (overall.get(i) or 0.0) or var_floor for i in range(n)]
         return cls(
-            classes=[r["__class"] for r in rows],
-            priors=[r["n"] / total for r in rows],
-            means=[[r[f"m{i}"] for i in range(len(features))] for r in rows],
-            variances=[[(r[f"v{i}"] or 0.0) + floors[i] for i in range(len(features))] for r in rows],
+            classes=classes,
+            priors=[counts[c] / total for c in classes],
+            means=[[stats.get((c, i), (0.0, 0.0))[0] or 0.0 for i in range(n)] for c in classes],
+            variances=[[(stats.get((c, i), (0.0, 0.0))[1] or 0.0) + floors[i] for i in range(n)] for c in classes],
             features=features,
         )
 

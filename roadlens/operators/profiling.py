@@ -35,7 +35,7 @@ def value_counts(df: DataFrame, column: str, count: str = "row_count") -> DataFr
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count))
 
 
-def _long(df: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame:
+def long_values(df: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame:
     """One row per (input row, column): ``position`` and the value as a double.
 
     The unpivot is pipelined inside the scan's generated code; the aggregation that
@@ -65,7 +65,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str], minus_one: bool = Tr
     ``minus_one`` counts the -1 code, which otherwise enters the statistics as a value.
     """
     x = F.col("x")
-    stats = _long(df, columns).groupBy("position").agg(
+    stats = long_values(df, columns).groupBy("position").agg(
         F.count(x).alias("count"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("stddev"),
@@ -186,7 +186,7 @@ def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> Dat
 
     Null when either side has zero variance (or there are no rows).
     """
-    long = _long(df, columns, label).withColumn("__y", F.col(label).cast("double"))
+    long = long_values(df, columns, label).withColumn("__y", F.col(label).cast("double"))
     stats = long.groupBy("position").agg(
         F.corr("x", "__y").alias("r"), F.stddev_pop("x").alias("sx"), F.stddev_pop("__y").alias("sy")
     )
