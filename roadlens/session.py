@@ -16,21 +16,20 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When it is unset, a local-mode session (a test or
-    a laptop run) gets a fresh temporary folder; a cluster session must configure it,
-    because a machine-local folder is not visible to other executors.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither
+    is set, a local-mode session (a test or a laptop run) gets a fresh temporary folder as
+    its checkpoint folder; a cluster session must configure one, because a machine-local
+    folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="roadlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadlens-"))
+        root = context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
