@@ -10,13 +10,14 @@ T, E: S split 60/40 by a hash of the accident key, so no accident is in both par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import binary_label
-from roadlens.operators.cleaning import drop_incomplete
+from roadlens.operators.cleaning import drop_incomplete, with_null_report
 from roadlens.operators.joining import join_on_key
-from roadlens.operators.sampling import keyed_sample, keyed_split, random_split, stratified_sample, uniform_sample
+from roadlens.operators.sampling import keyed_sample, keyed_split, random_split, stratified_sample
+from roadlens.operators.sampling import uniform_sample as draw_uniform
 from roadlens.schemas import ACCIDENTS, CASUALTIES, KEY, LABEL, ROW_ID, SEVERITY, TABLES, VEHICLES
 from roadlens.session import fresh_path
 from roadlens.sources import read_tables
@@ -105,9 +106,7 @@ def rebalance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random (seeded) half of M, whatever the label."""
-    from roadlens.operators.sampling import uniform_sample as draw
-
-    return draw(build_modelling_table(spark, data_dir).select(*ROW_ID, LABEL), 0.5, SEED)
+    return draw_uniform(build_modelling_table(spark, data_dir).select(*ROW_ID, LABEL), 0.5, SEED)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +138,6 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = parts.groupBy("part", LABEL).agg(
         F.count(F.lit(1)).alias("row_count"), F.countDistinct(KEY).alias("accident_count")
     )
-    from pyspark.sql import Window
-
     per_part = Window.partitionBy("part")
     return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(per_part))
 
@@ -151,8 +148,6 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts come from one aggregation over each raw table, using the same null test
     (NaN included) that cleaning applies.
     """
-    from roadlens.operators.cleaning import with_null_report
-
     raw = read_tables(spark, data_dir, TABLES)
     parts = []
     for name, df in raw.items():

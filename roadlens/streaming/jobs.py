@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from roadlens.functions import binary_label, parse_dmy_date
@@ -49,8 +52,6 @@ def label_count_stream(
     ``epoch=<batch>/attempt=<id>`` (nothing is deleted or replaced); :func:`label_counts`
     reads the latest committed batch.
     """
-    import uuid
-
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     counts = stream.groupBy(binary_label(SEVERITY).alias(LABEL)).agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -115,8 +116,6 @@ def monthly_count_stream(
     each with its own one-number state, so no single task receives all of a month's
     rows. The table holds one row per (month, bucket); :func:`monthly_counts` sums them.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     stream = (
         spark.readStream.schema(SCHEMAS[ACCIDENTS]).option("header", True)
         .option("maxFilesPerTrigger", files_per_batch).csv(source_dir)
