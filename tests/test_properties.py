@@ -59,3 +59,15 @@ def test_global_index_is_consecutive_in_order(spark, values):
     out = global_index(df, [F.col("v"), F.col("i")], "n").orderBy("n").collect()
     assert [r["n"] for r in out] == list(range(len(values)))
     assert [(r["v"], r["i"]) for r in out] == sorted((v, i) for i, v in enumerate(values))
+
+
+def test_keyed_uniform_matches_md5_definition(spark):
+    import hashlib
+
+    # Made-up keys, including non-ASCII text and blanks, which hash as UTF-8.
+    rows = [("2015E10001", 3, 7), (" k ", -1, 0), ("Żółw", 12, 1), ("", 0, 0)]
+    df = spark.createDataFrame(rows, "k string, a int, b int")
+    got = [r[0] for r in df.select(keyed_uniform("sample", 42, "k", "a", "b")).collect()]
+    for (k, a, b), u in zip(rows, got):
+        text = f"sample:42:{k}:{a}:{b}".encode("utf-8")
+        assert u == int(hashlib.md5(text).hexdigest()[:8], 16) / 2**32
