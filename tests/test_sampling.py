@@ -85,3 +85,18 @@ def test_train_only_rebalance_keeps_natural_test_ratio(spark, data_root):
     assert [r["ModelName"] for r in report] == ["DecisionTree", "RandomForest", "LinearSVM"]
     assert all(r["test_rows"] == test_rows for r in report)
     assert all(r["recall"] > 0.5 for r in report)
+
+
+def test_random_draws_repeat_for_a_fixed_seed(spark, small_dir):
+    for job in (modelling.rebalance_sample, modelling.uniform_sample, modelling.train_test_split):
+        a, b = job(spark, small_dir), job(spark, small_dir)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_uniform_sample_bound_per_label(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    m = modelling.build_modelling_table(spark, d)
+    n = {r["label"]: r["count"] for r in m.groupBy("label").count().collect()}
+    k = {r["label"]: r["count"] for r in modelling.uniform_sample(spark, d).groupBy("label").count().collect()}
+    for label, total in n.items():
+        assert abs(k.get(label, 0) - 0.5 * total) <= 5 * math.sqrt(0.25 * total) + 1

@@ -154,3 +154,17 @@ def test_profiles_of_an_empty_table_report_every_column(spark):
         assert set(rows) == {"a", "b", "c"}
         assert rows["a"]["row_count"] == 0 and rows["a"]["minus_one_count"] == 0 and rows["a"]["blank_count"] is None
         assert rows["c"]["blank_count"] == 0 and rows["c"]["minus_one_count"] is None
+
+
+def test_dictionary_codes_agree_with_string_indexer(spark, small_dir):
+    from pyspark.ml.feature import StringIndexer
+
+    from roadlens.plans import modelling
+
+    train, _ = modelling.train_test(spark, small_dir)
+    column = "LSOA_of_Accident_Location"
+    d = fit_frequency_index(train, [column])
+    ours = {r["value"]: r["idx"] for r in d.collect()}
+    model = StringIndexer(inputCol=column, outputCol="i", stringOrderType="frequencyDesc").fit(train)
+    theirs = {v: float(i) for i, v in enumerate(model.labels)}
+    assert ours == theirs
