@@ -24,7 +24,7 @@ from roadlens.operators.evaluation import compare_scored_tables
 from roadlens.operators.features import assemble_features
 from roadlens.operators.profiling import describe_numeric, value_counts
 from roadlens.plans.modelling import modelling_rows, rebalanced, split
-from roadlens.schemas import AREA_CODES, FEATURES, KEY, LABEL, ROW_ID, SCHEMAS, TABLES
+from roadlens.schemas import AREA_CODES, FEATURES, KEY, LABEL, ROW_ID, SCHEMAS, SEVERITY, TABLES
 from roadlens.session import fresh_path
 from roadlens.sources import read_csv, write_report_csv
 
@@ -46,9 +46,20 @@ class WorkflowResult:
 
 
 def run_severity_workflow(
-    spark: SparkSession, accidents_csv: str, casualties_csv: str, vehicles_csv: str, report_dir: str
+    spark: SparkSession, accidents_csv: str, casualties_csv: str, vehicles_csv: str, report_dir: str,
+    features: list[str] | None = None,
 ) -> WorkflowResult:
-    """Run the whole job on three headered CSV folders; writes the report to ``report_dir``."""
+    """Run the whole job on three headered CSV folders; writes the report to ``report_dir``.
+
+    ``features`` defaults to the 59 report features. The label and the casualty severity
+    it is derived from are rejected as features; other columns can still act as proxies
+    for the label (the accident's own severity does), which the correlation and
+    importance jobs help to spot.
+    """
+    features = list(features or FEATURES)
+    leaking = {LABEL, SEVERITY} & set(features)
+    if leaking:
+        raise ValueError(f"features may not include the label or its source: {sorted(leaking)}")
     folders = dict(zip(TABLES, (accidents_csv, casualties_csv, vehicles_csv)))
     tables = {name: drop_incomplete(read_csv(spark, path, SCHEMAS[name])) for name, path in folders.items()}
 
@@ -70,12 +81,12 @@ def run_severity_workflow(
     labels = value_counts(sample, LABEL)
 
     keep = [*ROW_ID, LABEL]
-    t = assemble_features(train, FEATURES).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    t = assemble_features(train, features).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
     # Every model scores the same test rows: keep them once instead of re-deriving them.
-    e = assemble_features(test, FEATURES).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    e = assemble_features(test, features).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
 
     kmeans = ml.fit_kmeans(t, k=2, seed=1234)
-    centres = ml.cluster_table(spark, kmeans, FEATURES)
+    centres = ml.cluster_table(spark, kmeans, features)
     models = {
         "DecisionTree": ml.fit_decision_tree(t),
         "RandomForest": ml.fit_random_forest(t),

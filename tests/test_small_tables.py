@@ -168,3 +168,10 @@ def test_dictionary_codes_agree_with_string_indexer(spark, small_dir):
     model = StringIndexer(inputCol=column, outputCol="i", stringOrderType="frequencyDesc").fit(train)
     theirs = {v: float(i) for i, v in enumerate(model.labels)}
     assert ours == theirs
+
+
+def test_workflow_rejects_label_as_feature(spark):
+    from roadlens.plans.workflow import run_severity_workflow
+
+    with pytest.raises(ValueError):
+        run_severity_workflow(spark, "a", "c", "v", "r", features=["Speed_limit", "Casualty_Severity"])
