@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from roadlens.functions import binary_label, parse_dmy_date
 from roadlens.operators.cleaning import drop_incomplete, once_per_key
 from roadlens.operators.features import assemble_features
-from roadlens.schemas import ACCIDENTS, FEATURES, KEY, LABEL, ROW_ID, SCHEMAS, SEVERITY
+from roadlens.schemas import ACCIDENTS, FEATURES, KEY, LABEL, NATURAL_KEYS, ROW_ID, SCHEMAS, SEVERITY
 
 
 def _run(writer) -> None:
@@ -23,24 +23,33 @@ def _run(writer) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def ingest_accident_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 4
+def ingest_stream(
+    spark: SparkSession, table: str, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 4
 ) -> None:
-    """Append newly landed accident CSV files to a clean table with one row per key.
-
-    Files are read once each with the explicit schema; incomplete rows are dropped, and
-    a key already seen in any earlier file is dropped (the de-duplication state lives in
-    the checkpoint and grows with the number of distinct accidents; use the RocksDB
-    state store on a cluster). The Parquet sink commits each batch atomically.
+    """Append newly landed CSV files of one table to a clean table, once per natural key.
+
+    Files are read once each with the table's explicit schema; incomplete rows are
+    dropped, and a natural key (the accident key, plus the casualty or vehicle reference
+    for the child tables) already seen in any earlier file is dropped. The
+    de-duplication state lives in the checkpoint and grows with the number of distinct
+    keys; use the RocksDB state store on a cluster. The Parquet sink commits each batch
+    atomically, so a restart neither loses nor repeats rows.
     """
     stream = (
-        spark.readStream.schema(SCHEMAS[ACCIDENTS]).option("header", True)
+        spark.readStream.schema(SCHEMAS[table]).option("header", True)
         .option("maxFilesPerTrigger", files_per_batch).csv(source_dir)
     )
-    clean = drop_incomplete(stream).dropDuplicates([KEY])
+    clean = drop_incomplete(stream).dropDuplicates(list(NATURAL_KEYS[table]))
     _run(clean.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir))
 
 
+def ingest_accident_stream(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 4
+) -> None:
+    """Append newly landed accident CSV files to a clean table with one row per accident key."""
+    ingest_stream(spark, ACCIDENTS, source_dir, table_dir, checkpoint_dir, files_per_batch)
+
+
 def label_count_stream(
     spark: SparkSession, source_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str,
     files_per_batch: int = 2,

@@ -113,3 +113,23 @@ def test_monthly_counts_close_months_and_drop_late_reports(spark, scratch):
     jobs.monthly_count_stream(spark, landing, table, ckpt, lateness_days=31)
     got = {r["month"]: r["accidents"] for r in jobs.monthly_counts(spark, table).collect()}
     assert got == {"2015-01": 3, "2015-02": 2}
+
+
+def test_child_ingest_keeps_one_row_per_natural_key(spark, scratch):
+    from roadlens.schemas import CASUALTIES
+
+    cols = [f.name for f in SCHEMAS[CASUALTIES].fields]
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+
+    def line(key, ref):
+        # Made-up casualty rows for the test; every field filled.
+        values = {c: "1" for c in cols}
+        values.update({"Accident_Index": key, "Casualty_Reference": str(ref)})
+        return ",".join(values[c] for c in cols)
+
+    with open(os.path.join(src, "a.csv"), "w") as fh:
+        fh.write(",".join(cols) + "\n" + "\n".join([line("K1", 1), line("K1", 2), line("K1", 1)]) + "\n")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    jobs.ingest_stream(spark, CASUALTIES, src, table, ckpt)
+    assert spark.read.parquet(table).count() == 2
