@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import quality as q
-from roadlens.operators.joining import join_on_key
+from roadlens.operators.joining import hot_keys, join_on_key
 
 
 @pytest.fixture()
@@ -54,3 +54,44 @@ def test_repeated_copies_of_a_hot_row(spark):
     df = spark.createDataFrame(rows, "k string, v int").repartition(6)
     summary = q.repeated_rows_summary(q.distinct_rows_with_copies(df), "t", ["k"]).first()
     assert (summary["row_count"], summary["distinct_rows"], summary["extra_copies"], summary["repeated_keys"]) == (900, 601, 299, 1)
+
+
+def test_salted_join_equals_plain_join(skewed):
+    acc_df, cas_df, veh_df, acc, cas, veh = skewed
+    tables = [("accidents", acc_df), ("casualties", cas_df), ("vehicles", veh_df)]
+    salted = join_on_key(tables, "Accident_Index", hot_rows=30)
+    plain = join_on_key(tables, "Accident_Index", hot_rows=None)
+    assert salted.columns == plain.columns
+    assert salted.exceptAll(plain).count() == 0
+    assert plain.exceptAll(salted).count() == 0
+    expected = Counter(
+        (ka, sev, cref, csev, vref)
+        for ka, sev in acc for kc, cref, csev in cas for kv, vref in veh if ka == kc == kv
+    )
+    got = Counter(tuple(r) for r in salted.collect())
+    assert got == expected
+
+
+def test_hot_keys_and_their_buckets(skewed):
+    acc_df, cas_df, veh_df, *_ = skewed
+    hot = hot_keys([acc_df, cas_df, veh_df], ["Accident_Index"], 30).collect()
+    # Ordinary keys have at most 3 x 3 x 3 result rows; HOT has 1, 150 and 120 rows,
+    # split into buckets of isqrt(30) = 5 rows.
+    assert [tuple(r) for r in hot] == [("HOT", 1, 30, 24)]
+
+
+def test_salted_join_spreads_copies_of_one_row(spark):
+    # Made-up tables: the hot key's casualty rows are 200 copies of one row.
+    acc = [("HOT", 2), ("HOT", 2), ("K1", 3), (None, 1)]
+    cas = [("HOT", 1, 3)] * 200 + [("K1", 1, 2), ("K2", 1, 3), (None, 1, 3)]
+    veh = [("HOT", j) for j in range(40)] + [("K1", 1), ("K1", 2)]
+    acc_df = spark.createDataFrame(acc, "Accident_Index string, Accident_Severity int").repartition(3)
+    cas_df = spark.createDataFrame(cas, "Accident_Index string, Casualty_Reference int, Casualty_Severity int")
+    veh_df = spark.createDataFrame(veh, "Accident_Index string, Vehicle_Reference int").repartition(4)
+    joined = join_on_key(
+        [("accidents", acc_df), ("casualties", cas_df.repartition(8)), ("vehicles", veh_df)],
+        "Accident_Index", hot_rows=25,
+    )
+    got = Counter(tuple(r) for r in joined.collect())
+    assert got == Counter({**{("HOT", 2, 1, 3, j): 400 for j in range(40)}, ("K1", 3, 1, 2, 1): 1, ("K1", 3, 1, 2, 2): 1})
+    assert sum(got.values()) == 2 * 200 * 40 + 2
