@@ -1,8 +1,9 @@
 """Severity analytics: fatal-or-serious rates and counts by place, time, road and vehicle.
 
 Pattern used throughout: accidents are taken once per key (their copies are identical),
-casualties are pre-aggregated per accident key, and the two key-partitioned aggregates
-are joined without a further shuffle; the final grouping is a small partial aggregate.
+child rows are pre-aggregated per accident key (and the value grouped on) before the
+join, so a key holding a large share of the rows reaches the join as a few rows; the
+final grouping is a small partial aggregate.
 """
 
 from __future__ import annotations
@@ -71,12 +72,16 @@ def severity_by_conditions_rollup(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def monthly_casualty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Casualties per calendar month of the accident date and per casualty severity."""
+    """Casualties per calendar month of the accident date and per casualty severity.
+
+    Casualties are counted per (accident key, severity) before the join, so an accident
+    with a very large share of the casualties reaches the join as a few rows.
+    """
     acc = once_per_key(read_table(spark, data_dir, ACCIDENTS).select(KEY, "Date"), [KEY]).select(
         KEY, F.date_format(parse_dmy_date("Date"), "yyyy-MM").alias("month")
     ).filter(F.col("month").isNotNull())
-    cas = read_table(spark, data_dir, CASUALTIES).select(KEY, SEVERITY)
-    return cas.join(acc, KEY).groupBy("month", SEVERITY).agg(F.count(F.lit(1)).alias("casualties"))
+    cas = read_table(spark, data_dir, CASUALTIES).groupBy(KEY, SEVERITY).agg(F.count(F.lit(1)).alias("__n"))
+    return cas.join(acc, KEY).groupBy("month", SEVERITY).agg(F.sum("__n").alias("casualties"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,23 +125,31 @@ def grid_square_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def make_model_severity_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most involved make-models (spelling variants merged) and their severe share.
 
-    Vehicles are joined to their accident's severity on the key; the per-name count then
-    has a map-side partial step, so the make-model that holds a large share of all
-    vehicles is collapsed on each executor before the shuffle.
+    Vehicles are counted per (accident key, name) before they are joined to their
+    accident's severity, so an accident with a very large share of the vehicles reaches
+    the join as a few rows; the per-name sums then have a map-side partial step, so the
+    make-model that holds a large share of all vehicles is collapsed on each executor
+    before the shuffle.
     """
     veh = read_table(spark, data_dir, VEHICLES).select(KEY, normalize_name("Vehicle_Make_Model").alias("name"))
     veh = veh.filter(F.col("name").isNotNull() & (F.col("name") != ""))
+    veh = veh.groupBy(KEY, "name").agg(F.count(F.lit(1)).alias("__n"))
     acc = _accidents_once(spark, data_dir, "Accident_Severity")
+    severe = F.when(fatal_or_serious("Accident_Severity"), F.col("__n")).otherwise(F.lit(0))
     per_name = veh.join(acc, KEY, "left").groupBy("name").agg(
-        F.count(F.lit(1)).alias("vehicles"),
-        F.count_if(fatal_or_serious("Accident_Severity")).alias("in_fatal_or_serious"),
+        F.sum("__n").alias("vehicles"), F.sum(severe).alias("in_fatal_or_serious")
     )
     ranked = top_k(per_name, 25, [F.col("vehicles").desc(), F.col("name")])
     return ranked.select("rank", "name", "vehicles", "in_fatal_or_serious")
 
 
 def casualty_pairs(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each casualty joined to its own vehicle and its accident (cleaned tables)."""
+    """Each casualty joined to its own vehicle and its accident (cleaned tables).
+
+    The result is one row per casualty and vehicle, so nothing is pre-aggregated; both
+    joins take their inputs straight from a shuffle (the second re-partitions the pairs
+    on the accident key alone), which lets adaptive skew-join splitting divide a hot key.
+    """
     cas = tables[CASUALTIES]
     veh = tables[VEHICLES]
     acc = tables[ACCIDENTS]
@@ -169,12 +182,20 @@ def driver_age_band_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_severity_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined casualties per (accident severity, casualty severity): the label leak.
 
-    Both cleaned tables are narrowed to the key and the severity before the join, and the
-    final count is a partial aggregate over at most a handful of pairs.
+    Both cleaned tables are counted per (key, severity) before the join, so a key with a
+    very large share of the rows reaches the join as a few rows; a pair of counts a and c
+    stands for a x c joined rows. The final sum is a partial aggregate over at most a
+    handful of severity pairs.
     """
-    acc = drop_incomplete(read_table(spark, data_dir, ACCIDENTS)).select(KEY, "Accident_Severity")
-    cas = drop_incomplete(read_table(spark, data_dir, CASUALTIES)).select(KEY, SEVERITY)
-    return acc.join(cas, KEY).groupBy("Accident_Severity", SEVERITY).agg(F.count(F.lit(1)).alias("row_count"))
+    acc = drop_incomplete(read_table(spark, data_dir, ACCIDENTS)).groupBy(KEY, "Accident_Severity").agg(
+        F.count(F.lit(1)).alias("__a")
+    )
+    cas = drop_incomplete(read_table(spark, data_dir, CASUALTIES)).groupBy(KEY, SEVERITY).agg(
+        F.count(F.lit(1)).alias("__c")
+    )
+    return acc.join(cas, KEY).groupBy("Accident_Severity", SEVERITY).agg(
+        F.sum(F.col("__a") * F.col("__c")).alias("row_count")
+    )
 
 
 def approx_distinct_areas_by_force(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
