@@ -57,8 +57,9 @@ def licence_templates(spark: SparkSession) -> DataFrame:
 def _bigrams(text: str) -> Column:
     """The word bigrams of a text column, in order; every character but letters and digits parts words."""
     words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda word: word != "")
-    return F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b")),
-        lambda pair: F.concat_ws(" ", pair["a"], pair["b"]))
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    zipped = F.arrays_zip(F.slice(words, 1, pairs).alias("a"), F.slice(words, 2, pairs).alias("b"))
+    return F.transform(zipped, lambda pair: F.concat_ws(" ", pair["a"], pair["b"]))
 
 
 def licence_passages(
@@ -70,7 +71,7 @@ def licence_passages(
     small table with the columns licence and template.
     """
     numbered = templates.select("licence", "template", F.array_distinct(_bigrams("template")).alias("bigrams"))
-    known = numbered.select("licence", "template", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram")).filter("bigram LIKE '% %'")
+    known = numbered.select("licence", "template", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
     by_bigram = known.groupBy("bigram").agg(F.collect_list(F.struct("licence", "template", "size")).alias("of"))
     text = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     bigrams = text.select("doc_id", F.posexplode(_bigrams("text")).alias("at", "bigram"))
