@@ -3,35 +3,37 @@
 A byte-pair model works on the pieces that its split pattern cuts a text into. No piece of
 the supported models reaches over a space that a visible character follows, over a single
 line break, or from a letter or digit to a comma or full stop. A text can be cut there and
-the ids of each part remembered: natural text repeats its words all the time.
+the ids of each part remembered: natural text repeats its words all the time. Cutting,
+counting and joining are done by Arrow for many texts at once.
 """
 
 from __future__ import annotations
 
 import functools
-import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Words remembered by one Python worker, and characters of text encoded at a time. A full
-#: memory is emptied and fills again, so results depend on neither figure.
-MEMORY_WORDS, STEP_CHARS = 500_000, 1_000_000
+#: Words remembered by one Python worker (about 200 bytes each), and bytes of text encoded at a
+#: time. Results depend on neither figure.
+MEMORY_WORDS, STEP_BYTES = 1_200_000, 8_000_000
 
+_SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: Where the finer cuts (at line breaks and marks) or the cuts at spaces would not be exact.
-_NO_FINE_CUTS = re.compile(r"[\W_](?:[.,]|(?<=\s)\s)")
-_NO_CUTS = re.compile(r" \s")
+_NO_FINE_CUTS = rf"[^\pL\pN][.,]|{_SPACE}{_SPACE}"
+_NO_CUTS = rf" {_SPACE}|\x00"
 
 
-def _parts(text: str) -> list[str]:
-    """Parts of a text that can be encoded one by one."""
-    if "\0" in text:
-        return [text]
-    if not _NO_FINE_CUTS.search(text):
-        text = text.replace("\n", "\0\n\0").replace(",", "\0,").replace(".", "\0.")
-    elif _NO_CUTS.search(text):
-        return [text]
-    return text.replace(" ", "\0 ").split("\0")
+def _marked(texts: pa.Array) -> pa.Array:
+    """The texts with a zero character wherever they may be cut."""
+    spaced = pc.replace_substring(texts, " ", "\0 ")
+    fine = spaced
+    for mark, cut in (("\n", "\0\n\0"), (",", "\0,"), (".", "\0.")):
+        fine = pc.replace_substring(fine, mark, cut)
+    return pc.if_else(pc.match_substring_regex(texts, _NO_FINE_CUTS), spaced, fine)
 
 
 class WordEncoder:
@@ -43,32 +45,39 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.memory: dict[str, bytes] = {}
 
-    def _learn(self, parts: set[str]) -> None:
-        if len(self.memory) + len(parts) > MEMORY_WORDS:
-            self.memory.clear()
-        new = [part for part in parts if part not in self.memory]
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.memory[part] = np.array(encoded.ids, "<u4").tobytes()
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text (null counts as empty) as little-endian unsigned 32-bit integers."""
-        waiting, chars = [], 0
-        for text in texts:
-            waiting.append(_parts(text or ""))
-            chars += len(text or "")
-            if chars >= STEP_CHARS:
-                yield from self._encode(waiting)
-                waiting, chars = [], 0
-        yield from self._encode(waiting)
-
-    def _encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
-        self._learn(set().union(*texts))
-        for parts in texts:
-            yield np.frombuffer(b"".join(map(self.memory.__getitem__, parts)), "<u4")
-        if any(len(parts) == 1 for parts in texts):  # whole texts are not worth remembering
-            for parts in texts:
-                if len(parts) == 1 and len(parts[0]) > 40:
-                    self.memory.pop(parts[0], None)
+        texts = texts.cast(pa.large_string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        start = 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + STEP_BYTES, "right")))
+            yield from self._encode(texts[start:stop])
+            start = stop
+
+    def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        whole = pc.match_substring_regex(texts, _NO_CUTS)
+        parts = pc.split_pattern(_marked(pc.if_else(whole, "", texts)), "\0")
+        words = parts.flatten().dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        data = np.frombuffer(ids.buffers()[2] or b"", "<u4")
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[parts.offsets.to_numpy() - parts.offsets[0].as_py()] // 4
+        for row, (start, end) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+            if whole[row].as_py():
+                yield np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4")
+            else:
+                yield data[start:end]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.memory.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.memory[word] = array("I", encoded.ids).tobytes()
+        found = [self.memory[word] if ids is None else ids for word, ids in zip(words, found)]
+        if len(self.memory) > MEMORY_WORDS:  # go on with the words of this step, the usual ones among them
+            self.memory = dict(zip(words, found))
+        return found
 
 
 @functools.lru_cache(maxsize=2)

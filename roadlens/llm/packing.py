@@ -116,8 +116,7 @@ def pack_documents(
         held = 0
         for batch in batches:
             rows: list[tuple] = []
-            texts = (text.as_py() for text in batch.column(1))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start, length in _cut(len(ids), capacity):
                     piece = (doc_id, start, length, ids[start : start + length].tobytes(), len(ids))

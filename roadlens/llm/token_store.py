@@ -126,8 +126,7 @@ def write_tokens(
 
         size = 0
         for batch in batches:
-            texts = (text.as_py() for text in batch.column(1))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 held.append(np.append(ids, np.uint32(end_id)))
                 size += len(ids) + 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,16 +36,16 @@ def test_encoder_equals_plain_encoding(model):
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.sampled_from(PIECES), max_size=12).map("".join))
     def check(text):
-        assert next(iter(words.encode([text]))).tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert next(words.encode(pa.array([text]))).tolist() == plain.encode(text, add_special_tokens=False).ids
 
     check()
 
 
 def test_encoder_forgets_without_changing_ids(model, monkeypatch):
     monkeypatch.setattr(encoding, "MEMORY_WORDS", 3)
-    monkeypatch.setattr(encoding, "STEP_CHARS", 10)
+    monkeypatch.setattr(encoding, "STEP_BYTES", 10)
     texts = [text for _, text in TEXTS if text and len(text) < 1000]
-    found = [ids.tolist() for ids in encoding.WordEncoder(model).encode(texts)]
+    found = [ids.tolist() for ids in encoding.WordEncoder(model).encode(pa.array(texts))]
     assert found == [plain_ids(model, text) for text in texts]
 
 
