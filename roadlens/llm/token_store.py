@@ -1,9 +1,9 @@
 """Token ids on disk as patched frame-of-reference blocks.
 
 A store is a Parquet folder with one row per segment: whole documents, about ``SEGMENT_IDS``
-ids together. Segments of one shard (the output of one task) follow each other, and shards
-are numbered in document order, so the rows ordered by shard and segment hold all ids in
-ascending document order. Spark's own writer commits the files, which makes retried tasks
+ids together. ``shard_start`` says how many ids of its shard (the output of one task) come before
+a segment. Shards are numbered in document order, so the rows ordered by shard and start hold
+all ids in ascending document order. Spark's own writer commits the files, which makes retried tasks
 harmless on any storage.
 
 ``payload`` holds the ids in blocks of 128. From every id of a block its smallest id is taken
@@ -33,7 +33,7 @@ from roadlens.llm.encoding import encoder
 BLOCK, PERCENTILE = 128, 0.9
 SEGMENT_IDS = 1 << 16
 
-SEGMENT_SCHEMA = "shard int, segment int, doc_ids array<long>, doc_tokens array<long>, n_ids long, payload binary"
+SEGMENT_SCHEMA = "shard int, shard_start long, doc_ids array<long>, doc_tokens array<long>, n_ids long, payload binary"
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -112,14 +112,14 @@ def write_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, segment = encoder(shared.value), TaskContext.get().partitionId(), 0
+        words, shard, shard_start = encoder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         held: list[np.ndarray] = []
 
         def close() -> pa.RecordBatch:
             ids = np.concatenate(held)
             row = {
-                "shard": shard, "segment": segment, "doc_ids": doc_ids, "doc_tokens": [len(x) for x in held],
+                "shard": shard, "shard_start": shard_start, "doc_ids": doc_ids, "doc_tokens": [len(x) for x in held],
                 "n_ids": len(ids), "payload": pack_blocks(ids),
             }
             return pa.RecordBatch.from_pylist([row], schema)
@@ -132,13 +132,13 @@ def write_tokens(
                 size += len(ids) + 1
                 if size >= SEGMENT_IDS:
                     yield close()
-                    doc_ids, held, size, segment = [], [], 0, segment + 1
+                    doc_ids, held, size, shard_start = [], [], 0, shard_start + size
         if held:
             yield close()
 
     longs = pa.list_(pa.int64())
     schema = pa.schema(
-        [("shard", pa.int32()), ("segment", pa.int32()), ("doc_ids", longs), ("doc_tokens", longs), ("n_ids", pa.int64()), ("payload", pa.binary())]
+        [("shard", pa.int32()), ("shard_start", pa.int64()), ("doc_ids", longs), ("doc_tokens", longs), ("n_ids", pa.int64()), ("payload", pa.binary())]
     )
     (
         docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -153,19 +153,14 @@ def write_tokens(
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store: doc_id, start (ids of all documents before it), n_tokens, ids.
 
-    Starts come from one running sum over the shards' totals, of which there are as many as
-    the writing job had tasks. ``ids`` are little-endian unsigned 32-bit integers.
+    Starts come from one running sum over the shards' totals. There is one shard for each task
+    of the writing job, so that small table is broadcast. ``ids`` are little-endian unsigned
+    32-bit integers.
     """
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     totals = segments.groupBy("shard").agg(F.sum("n_ids").alias("total"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = totals.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shard_start"))
-    in_shard = Window.partitionBy("shard").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        segments.select("shard", "segment", F.coalesce(F.sum("n_ids").over(in_shard), F.lit(0)).alias("before"))
-        .join(shards, "shard")
-        .select("shard", "segment", (F.col("shard_start") + F.col("before")).alias("start"))
-    )
+    shards = totals.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("earlier"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +173,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     return (
-        segments.join(starts, ["shard", "segment"])
-        .select("start", "doc_ids", "doc_tokens", "payload")
+        segments.join(F.broadcast(shards), "shard")
+        .select((F.col("earlier") + F.col("shard_start")).alias("start"), "doc_ids", "doc_tokens", "payload")
         .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
     )
