@@ -36,9 +36,9 @@ SEGMENT_IDS = 1 << 16
 SEGMENT_SCHEMA = "shard int, shard_start long, doc_ids array<long>, doc_tokens array<long>, n_ids long, payload binary"
 
 
-def _bits(values: np.ndarray) -> np.ndarray:
-    """The 32 bits of each value, lowest first, as a new last axis."""
-    return np.unpackbits(values.astype("<u4")[..., None].view(np.uint8), axis=-1, bitorder="little")
+def _whole_bits(width: int) -> tuple[int, str]:
+    """Bits and type of the smallest whole number that holds ``width`` bits."""
+    return (16, "<u2") if width <= 16 else (32, "<u4")
 
 
 def pack_blocks(ids: np.ndarray) -> bytes:
@@ -46,20 +46,22 @@ def pack_blocks(ids: np.ndarray) -> bytes:
     blocks = -(-len(ids) // BLOCK)
     if not blocks:
         return np.zeros(2, "<u4").tobytes()
-    padded = np.full(blocks * BLOCK, ids[-1], np.int64)
+    padded = np.full(blocks * BLOCK, ids[-1], np.uint32)
     padded[: len(ids)] = ids
     padded = padded.reshape(blocks, BLOCK)
     least = padded.min(axis=1)
     rest = padded - least[:, None]
     usual = np.partition(rest, int(BLOCK * PERCENTILE), axis=1)[:, int(BLOCK * PERCENTILE)]
     width = np.frexp(usual.astype(float))[1].astype(np.int64)  # bits that the value needs
-    block, place = np.nonzero(rest >> width[:, None])
+    block, place = np.nonzero(rest >> width.astype(np.uint32)[:, None])
     starts = np.cumsum(width * (BLOCK // 8)) - width * (BLOCK // 8)
     packed = np.zeros(int(width.sum()) * (BLOCK // 8), np.uint8)
     for w in np.unique(width[width > 0]).tolist():
         own = np.flatnonzero(width == w)
-        bits = _bits(rest[own])[:, :, :w].reshape(len(own), -1)
-        packed[starts[own][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits, axis=1, bitorder="little")
+        size, kind = _whole_bits(w)
+        bits = np.unpackbits(rest[own].astype(kind).view(np.uint8).ravel(), bitorder="little").reshape(-1, size)
+        taken = np.packbits(bits[:, :w].ravel(), bitorder="little").reshape(len(own), -1)
+        packed[starts[own][:, None] + np.arange(w * BLOCK // 8)] = taken
     before = np.searchsorted(block, np.arange(blocks))
     head = np.stack([least, starts, before], axis=1)
     return b"".join(
@@ -79,20 +81,21 @@ def unpack_blocks(payload: bytes, first: int = 0, count: int | None = None) -> n
     head = np.frombuffer(payload, "<u4", 3 * blocks, 8).reshape(blocks, 3)
     width = np.frombuffer(payload, np.uint8, blocks, 8 + 12 * blocks)
     at = 8 + 13 * blocks
-    size = int(head[-1, 1]) + int(width[-1]) * BLOCK // 8
-    n_exceptions = (len(payload) - at - size) // 5
-    packed = np.frombuffer(payload, np.uint8, size, at)
-    values = np.frombuffer(payload, "<u4", n_exceptions, at + size)
-    places = np.frombuffer(payload, np.uint8, n_exceptions, at + size + 4 * n_exceptions)
+    n_packed = int(head[-1, 1]) + int(width[-1]) * BLOCK // 8
+    n_exceptions = (len(payload) - at - n_packed) // 5
+    packed = np.frombuffer(payload, np.uint8, n_packed, at)
+    values = np.frombuffer(payload, "<u4", n_exceptions, at + n_packed)
+    places = np.frombuffer(payload, np.uint8, n_exceptions, at + n_packed + 4 * n_exceptions)
     rest = np.zeros((last - first, BLOCK), "<u4")
     for w in np.unique(width[first:last]).tolist():
         if not w:
             continue
         own = np.flatnonzero(width[first:last] == w)
         taken = packed[head[first:last, 1][own].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)]
-        bits = np.zeros((len(own), BLOCK, 32), np.uint8)
-        bits[:, :, :w] = np.unpackbits(taken, axis=1, bitorder="little").reshape(len(own), BLOCK, w)
-        rest[own] = np.packbits(bits, axis=-1, bitorder="little").view("<u4")[..., 0]
+        size, kind = _whole_bits(w)
+        bits = np.zeros((len(own) * BLOCK, size), np.uint8)
+        bits[:, :w] = np.unpackbits(taken.ravel(), bitorder="little").reshape(-1, w)
+        rest[own] = np.packbits(bits.ravel(), bitorder="little").view(kind).reshape(len(own), BLOCK)
     bounds = np.append(head[:, 2], n_exceptions).astype(np.int64)
     patches = slice(bounds[first], bounds[last])
     rest[np.repeat(np.arange(last - first), np.diff(bounds[first : last + 1])), places[patches]] = values[patches]
