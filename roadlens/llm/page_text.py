@@ -13,7 +13,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.urls import url_host
 
-#: Pages compared with each other. Larger hosts are split into groups of about this size.
+#: Pages compared with each other. Larger hosts are worked through in groups of one to two times this size.
 GROUP_PAGES = 48
+#: A host with at least this share of all pages is dealt to several tasks; there can be no more of them than its inverse.
+LARGE_SHARE = 1 / 1000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -156,11 +159,34 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     page = pages.select(
         F.col(id_column).cast("long").alias("page_id"), F.col(url_column).cast("string").alias("url"), F.col(html_column).cast("string").alias("html")
     ).withColumn("host", url_host(F.col("url")))
-    groups = page.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    dealt = page.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url", F.length("html")), "groups"))
-
-    def texts(group: pa.Table) -> pa.Table:
-        found = pa.array(extract(group["html"].to_pylist()), pa.string())
-        return group.select(["page_id", "url"]).append_column("text", found)
-
-    return dealt.groupBy("host", "part").applyInArrow(texts, "page_id long, url string, text string")
+    counts = page.groupBy("host").count()
+    least = (counts.agg(F.sum("count")).first()[0] or 0) * LARGE_SHARE
+    parts = F.ceil(F.least(F.col("count") / GROUP_PAGES, F.col("count") / F.lit(max(least, 1e-9)))).alias("parts")
+    large = counts.filter(F.col("count") >= least).select("host", parts)
+    page_hash = F.xxhash64("page_id", "url", F.length("html"))
+    dealt = page.join(F.broadcast(large), "host", "left").withColumn("part", F.coalesce(F.pmod(page_hash, "parts"), F.lit(0)))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+            ids, addresses, htmls = ([row[k] for row in group] for k in (2, 3, 4))
+            columns = [pa.array(ids, pa.int64()), pa.array(addresses, pa.string()), pa.array(extract(htmls), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
+
+    return (
+        dealt.select("host", "part", "page_id", "url", "html")
+        .repartition("host", "part")
+        .sortWithinPartitions("host", "part")
+        .mapInArrow(texts, "page_id long, url string, text string")
+    )
+
+
+def _groups(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Neighbouring rows with the same first two values, in groups of bounded size."""
+    for _, own in groupby(rows, key=lambda row: row[:2]):
+        held: list[tuple] = []
+        for row in own:
+            held.append(row)
+            if len(held) == 2 * GROUP_PAGES:  # so that no small group is left at the end
+                yield held[:GROUP_PAGES]
+                held = held[GROUP_PAGES:]
+        yield held
