@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 # Text that a strict dd/mm/yyyy date and a strict HH:MM clock time must match.
-DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -87,13 +87,13 @@ def hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], hot_rows: int) ->
 def _salted(df: DataFrame, hot: DataFrame, keys: Sequence[str], own: int, n: int) -> DataFrame:
     """Rows of table ``own`` for hot keys, placed on the cells of an n-dimensional grid.
 
-    A row takes one bucket in its own dimension, from a hash of the row and its input
-    partition (so repeated copies of one row still spread over buckets, and a recomputed
-    task places its rows the same way), and is repeated in every bucket of the other
+    A row takes one bucket in its own dimension, from its place in its input partition (so
+    copies of one row spread over the buckets, and a recomputed scan places its rows the same
+    way), and is repeated in every bucket of the other
     dimensions. Each result row is then produced in exactly one cell.
     """
     out = df.join(hot, list(keys), "inner")
-    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(F.monotonically_increasing_id())
     out = out.withColumn(f"__salt{own}", F.pmod(row_hash, F.col(f"__buckets{own}")).cast("int"))
     for j in range(n):
         if j != own:

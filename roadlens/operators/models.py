@@ -115,6 +115,22 @@ def cluster_table(spark: SparkSession, model: KMeansModel, feature_names: Sequen
     return spark.createDataFrame(rows, schema)
 
 
+def clustering_cost(model: KMeansModel, df: DataFrame, features: str = "features") -> float:
+    """Sum over all rows of the squared distance to the nearest of the model's final centres.
+
+    The cost in the training summary belongs to the centres before the last update.
+    """
+    row = vector_to_array(F.col(features))
+    distances = [
+        F.aggregate(
+            F.zip_with(row, F.array(*(F.lit(float(x)) for x in centre)), lambda a, b: (a - b) * (a - b)),
+            F.lit(0.0), lambda total, x: total + x,
+        )
+        for centre in model.clusterCenters()
+    ]
+    return float(df.agg(F.sum(F.array_min(F.array(*distances)))).first()[0] or 0.0)
+
+
 def assign_clusters(model: KMeansModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each row's nearest centre as ``cluster``."""
     return model.transform(df).select(*keep, F.col("prediction").cast("int").alias("cluster"))

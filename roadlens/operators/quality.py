@@ -120,7 +120,7 @@ def repeated_rows_summary(distinct_with_copies: DataFrame, table_name: str, key:
 def malformed_codes(df: DataFrame, key: str, column: str, length: int = 9, head: int = 20) -> DataFrame:
     """Rows whose code is non-null and not exactly ``length`` ASCII letters or digits."""
     c = F.col(column)
-    bad = c.isNotNull() & ~c.rlike(f"^[A-Za-z0-9]{{{length}}}$")
+    bad = c.isNotNull() & ~c.rlike(f"^[A-Za-z0-9]{{{length}}}\\z")
     return df.filter(bad).select(
         key, F.length(c).cast("int").alias("value_length"), F.substring(c, 1, head).alias("value_head")
     )
@@ -132,25 +132,26 @@ def late_reports(
     """Reports whose date is more than ``threshold_days`` before a report delivered earlier.
 
     Delivery order is the row position inside the source file (``_metadata.row_index``,
-    files taken in name order). The latest earlier date is a running maximum, computed in
+    files taken in path order). The latest earlier date is a running maximum, computed in
     two levels so no task sees more than one block: a window inside each block of
     ``block_rows`` rows, plus the maximum of all earlier blocks from a small per-block
     table (one row per block).
     """
     rows = df.select(
+        F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.row_index").alias("file_position"),
         key,
         parse_dmy_date(date_text).alias("accident_date"),
     ).withColumn("__block", F.floor(F.col("file_position") / F.lit(block_rows)))
-    inside = Window.partitionBy("source_file", "__block").orderBy("file_position").rowsBetween(
+    inside = Window.partitionBy("__path", "__block").orderBy("file_position").rowsBetween(
         Window.unboundedPreceding, -1
     )
     with_inside = rows.withColumn("__inside", F.max("accident_date").over(inside))
-    blocks = rows.groupBy("source_file", "__block").agg(F.max("accident_date").alias("__block_max"))
-    earlier = Window.orderBy("source_file", "__block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = blocks.select("source_file", "__block", F.max("__block_max").over(earlier).alias("__before"))
-    joined = with_inside.join(prefix, ["source_file", "__block"], "left")
+    blocks = rows.groupBy("__path", "__block").agg(F.max("accident_date").alias("__block_max"))
+    earlier = Window.orderBy("__path", "__block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = blocks.select("__path", "__block", F.max("__block_max").over(earlier).alias("__before"))
+    joined = with_inside.join(prefix, ["__path", "__block"], "left")
     latest = F.greatest(F.col("__inside"), F.col("__before"))
     return (
         joined.withColumn("latest_earlier_date", latest)

@@ -208,8 +208,7 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> Data
     rows = []
     for k in ks:
         model = ml.fit_kmeans(parts.train, k=k)
-        summary = model.summary
-        rows.append((int(k), float(summary.trainingCost), int(min(summary.clusterSizes))))
+        rows.append((int(k), ml.clustering_cost(model, parts.train), int(min(model.summary.clusterSizes))))
     parts.release()
     return spark.createDataFrame(rows, "k int, cost double, smallest_cluster bigint")
 

@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions import binary_label
+from roadlens.functions import binary_label, keyed_uniform
 from roadlens.operators.cleaning import drop_incomplete, with_null_report
-from roadlens.operators.joining import join_on_key
-from roadlens.operators.sampling import keyed_sample, keyed_split, random_split, stratified_sample
-from roadlens.operators.sampling import uniform_sample as draw_uniform
+from roadlens.operators.joining import HOT_KEY_ROWS, join_on_key
+from roadlens.operators.sampling import keyed_sample, keyed_split
 from roadlens.schemas import ACCIDENTS, CASUALTIES, KEY, LABEL, ROW_ID, SEVERITY, TABLES, VEHICLES
 from roadlens.session import fresh_path
 from roadlens.sources import read_tables
@@ -27,22 +26,39 @@ REBALANCE = {1: 0.9, 0: 0.1}
 TRAIN_RATIO = 0.6
 SAMPLE_KEY = ROW_ID
 SPLIT_KEY = [KEY]
+#: Column with a hash of the source positions of the rows that a row was joined from. Seeded draws
+#: use it, so they judge repeated rows one by one and depend neither on the join's plan nor on a retry.
+POSITION = "source_position"
+#: Setting that names the folder of a stored modelling table.
+STORED_TABLE = "spark.roadlens.modellingTable"
 
 
 def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three tables with incomplete rows dropped."""
-    return {name: drop_incomplete(df) for name, df in read_tables(spark, data_dir, TABLES).items()}
+    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    tables = read_tables(spark, data_dir, TABLES)
+    return {name: drop_incomplete(df.withColumn(POSITION, position)) for name, df in tables.items()}
 
 
-def modelling_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """M from cleaned tables: join on the accident key and add the binary label."""
-    joined = join_on_key([(n, tables[n]) for n in (ACCIDENTS, CASUALTIES, VEHICLES)], KEY)
+def modelling_rows(tables: dict[str, DataFrame], hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """M from cleaned tables: join on the accident key and add the binary label.
+
+    Where the tables carry the source position of their rows, M has one made of all three.
+    """
+    joined = join_on_key([(n, tables[n]) for n in (ACCIDENTS, CASUALTIES, VEHICLES)], KEY, hot_rows=hot_rows)
+    positions = [f"{POSITION}_{name}" for name in TABLES]
+    if positions[0] in joined.columns:
+        joined = joined.withColumn(POSITION, F.xxhash64(*positions)).drop(*positions)
     return joined.withColumn(LABEL, binary_label(SEVERITY, negatives=(3,)))
 
 
 def build_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M, computed lazily from the Parquet tables."""
-    return modelling_rows(cleaned_tables(spark, data_dir))
+    """M: read from the folder named in ``spark.roadlens.modellingTable``, or joined from the Parquet tables.
+
+    :func:`modelling_table` writes that folder, so later jobs don't join again.
+    """
+    stored = spark.conf.get(STORED_TABLE, None)
+    return spark.read.parquet(stored) if stored else modelling_rows(cleaned_tables(spark, data_dir))
 
 
 def rebalanced(m: DataFrame, seed: int = SEED, u_column: str | None = None) -> DataFrame:
@@ -74,10 +90,13 @@ def accident_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build M, write it as a table for later jobs and return its identifying columns."""
-    path = fresh_path(spark, "modelling_table")
-    build_modelling_table(spark, data_dir).write.parquet(path)
+def modelling_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build M, write it as a table for later jobs and return its identifying columns.
+
+    Name the same new folder ``path`` in ``spark.roadlens.modellingTable`` to let later jobs read it.
+    """
+    path = path or fresh_path(spark, "modelling_table")
+    modelling_rows(cleaned_tables(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path).select(*ROW_ID, SEVERITY, LABEL)
 
 
@@ -100,19 +119,20 @@ def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random (seeded) rebalancing of M: keep 0.9 of severe rows and 0.1 of slight rows."""
-    m = build_modelling_table(spark, data_dir).select(*ROW_ID, LABEL)
-    return stratified_sample(m, LABEL, REBALANCE, SEED)
+    m = build_modelling_table(spark, data_dir).select(*ROW_ID, LABEL, POSITION)
+    return keyed_sample(m, LABEL, REBALANCE, [POSITION], SEED, "random sample").drop(POSITION)
 
 
 def uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random (seeded) half of M, whatever the label."""
-    return draw_uniform(build_modelling_table(spark, data_dir).select(*ROW_ID, LABEL), 0.5, SEED)
+    m = build_modelling_table(spark, data_dir).select(*ROW_ID, LABEL, POSITION)
+    return m.filter(keyed_uniform("uniform sample", SEED, POSITION) < 0.5).drop(POSITION)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random (seeded) 60/40 split of S row by row; an accident may fall in both parts."""
-    s = rebalanced(build_modelling_table(spark, data_dir)).select(*ROW_ID, LABEL)
-    return random_split(s, TRAIN_RATIO, SEED)
+    s = rebalanced(build_modelling_table(spark, data_dir)).select(*ROW_ID, LABEL, POSITION)
+    return keyed_split(s, TRAIN_RATIO, [POSITION], SEED, "random split").drop(POSITION)
 
 
 def sample_split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadlens.functions import fatal_or_serious, normalize_name, parse_dmy_date, parse_hhmm_hour, ratio
 from roadlens.operators.cleaning import drop_incomplete, once_per_key
 from roadlens.operators.ranking import top_k
-from roadlens.schemas import ACCIDENTS, CASUALTIES, KEY, SEVERITY, VEHICLES
+from roadlens.schemas import ACCIDENTS, CASUALTIES, KEY, NATURAL_KEYS, SEVERITY, VEHICLES
 from roadlens.sources import read_table, read_tables
 
 
@@ -243,10 +243,12 @@ def approx_heavy_make_models(spark: SparkSession, data_dir: str, min_share: floa
 def casualty_severity_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fatal-or-serious rate of casualties by the type of their own vehicle.
 
-    Uses the casualty-to-own-vehicle join of the cleaned tables, so a casualty counts
-    once, not once per vehicle of the accident.
+    Uses the casualty-to-own-vehicle join of the cleaned tables, each taken once per natural
+    key, so a casualty counts once: neither vehicles of the accident nor repeated rows add to it.
     """
-    tables = {n: drop_incomplete(df) for n, df in read_tables(spark, data_dir).items()}
+    tables = {
+        n: once_per_key(drop_incomplete(df), NATURAL_KEYS[n]) for n, df in read_tables(spark, data_dir).items()
+    }
     return (
         casualty_pairs(tables)
         .groupBy("Vehicle_Type")

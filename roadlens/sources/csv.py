@@ -16,15 +16,22 @@ from pyspark.sql.types import StructType
 from roadlens.operators.ranking import global_index
 
 
+#: Reader options, for batches and streams alike, that neither change nor lose a value.
+EXACT = {
+    "header": True, "mode": "FAILFAST", "multiLine": True, "enforceSchema": False, "nullValue": "\0", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A headered CSV file or folder. Without a schema, column types are inferred from text.
 
-    Empty fields read as null. With a schema, values are never re-typed by guessing.
+    Empty fields read as null and quoted empty fields as empty text. With a schema, values are
+    never re-typed by guessing; a header whose names differ from the schema's, or a value that
+    doesn't fit its type, fails the read. Values may hold line breaks, so a file is read by one
+    task: export large tables as many files.
     """
-    reader = (
-        spark.read.option("header", True).option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    )
+    reader = spark.read.options(**EXACT)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
@@ -48,7 +55,7 @@ def write_csv(df: DataFrame, path: str, single_part: bool = False, mode: str = "
     """
     out = df.coalesce(1) if single_part else df
     (
-        out.write.mode(mode).option("header", True).option("emptyValue", '""')
+        out.write.mode(mode).option("header", True).option("emptyValue", '""').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
 

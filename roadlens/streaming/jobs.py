@@ -14,6 +14,7 @@ from roadlens.functions import binary_label, parse_dmy_date
 from roadlens.operators.cleaning import drop_incomplete, once_per_key
 from roadlens.operators.features import assemble_features
 from roadlens.schemas import ACCIDENTS, FEATURES, KEY, LABEL, NATURAL_KEYS, ROW_ID, SCHEMAS, SEVERITY
+from roadlens.sources.csv import EXACT
 
 
 def _run(writer) -> None:
@@ -36,7 +37,7 @@ def ingest_stream(
     atomically, so a restart neither loses nor repeats rows.
     """
     stream = (
-        spark.readStream.schema(SCHEMAS[table]).option("header", True)
+        spark.readStream.schema(SCHEMAS[table]).options(**EXACT)
         .option("maxFilesPerTrigger", files_per_batch).csv(source_dir)
     )
     clean = drop_incomplete(stream).dropDuplicates(list(NATURAL_KEYS[table]))
@@ -126,7 +127,7 @@ def monthly_count_stream(
     rows. The table holds one row per (month, bucket); :func:`monthly_counts` sums them.
     """
     stream = (
-        spark.readStream.schema(SCHEMAS[ACCIDENTS]).option("header", True)
+        spark.readStream.schema(SCHEMAS[ACCIDENTS]).options(**EXACT)
         .option("maxFilesPerTrigger", files_per_batch).csv(source_dir)
     )
     day = parse_dmy_date("Date")
