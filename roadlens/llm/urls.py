@@ -81,14 +81,17 @@ def _with_features(urls: DataFrame) -> DataFrame:
 
 
 class UrlModel:
-    """Boosted trees with the statistics of host endings that they were trained with."""
+    """Boosted trees with the statistics of host endings that they were trained with.
+
+    There are no more endings than rows in the training sample, so their table is broadcast.
+    """
 
     def __init__(self, trees, suffixes: DataFrame, usual: float) -> None:
         self.trees, self.suffixes, self.usual = trees, suffixes, usual
 
     def bad_probability(self, urls: DataFrame) -> DataFrame:
         """``urls`` (columns url, host, path and any others not named like a feature) with bad_probability."""
-        known = urls.withColumn("suffix", _suffix(F.col("host"))).join(self.suffixes, "suffix", "left")
+        known = urls.withColumn("suffix", _suffix(F.col("host"))).join(F.broadcast(self.suffixes), "suffix", "left")
         ready = _with_features(known.fillna(self.usual, ["suffix_bad_share"]))
         if self.trees is None:
             return ready.select(*urls.columns, F.lit(self.usual).alias("bad_probability"))
