@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 #: Words remembered by one Python worker (about 200 bytes each), and bytes of text encoded at a
 #: time. Results depend on neither figure.
-MEMORY_WORDS, STEP_BYTES = 1_000_000, 8_000_000
+MEMORY_WORDS, STEP_BYTES = 800_000, 4_000_000
 
 _SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: Where the finer cuts (at line breaks and marks) or the cuts at spaces would not be exact.
