@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 #: Words remembered by one Python worker (about 200 bytes each), and bytes of text encoded at a
 #: time. Results depend on neither figure.
-MEMORY_WORDS, STEP_BYTES = 800_000, 4_000_000
+MEMORY_WORDS, STEP_BYTES = 800_000, 8_000_000
 
 _SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: Where the finer cuts (at line breaks and marks) or the cuts at spaces would not be exact.
@@ -39,11 +39,12 @@ def _marked(texts: pa.Array) -> pa.Array:
 class WordEncoder:
     """Encodes texts to ids, remembering the packed ids of every part met."""
 
-    def __init__(self, model: str) -> None:
+    def __init__(self, model: str, memory_words: int = MEMORY_WORDS) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.memory: dict[str, bytes] = {}
+        self.memory_words = memory_words
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text (null counts as empty) as little-endian unsigned 32-bit integers."""
@@ -75,18 +76,18 @@ class WordEncoder:
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.memory[word] = array("I", encoded.ids).tobytes()
         found = [self.memory[word] if ids is None else ids for word, ids in zip(words, found)]
-        if len(self.memory) > MEMORY_WORDS:  # go on with the words of this step, the usual ones among them
+        if len(self.memory) > self.memory_words:  # go on with the words of this step, the usual ones among them
             self.memory = dict(zip(words, found))
         return found
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(model: str) -> WordEncoder:
+def encoder(model: str, memory_words: int = MEMORY_WORDS) -> WordEncoder:
     """The encoder of a model's JSON text; one per Python worker."""
     import os
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    return WordEncoder(model)
+    return WordEncoder(model, memory_words)
 
 
 def read_model(path: str) -> str:

@@ -26,6 +26,8 @@ from roadlens.llm.encoding import encoder
 #: Longest piece that shares a window, windows of one batch, and the share of a batch's room
 #: that is filled (the rest absorbs what stays uneven).
 PIECE, BATCH_WINDOWS, FILL = 1024, 96, 0.998
+#: Words that the encoder remembers. Packing sorts and shuffles nothing, which leaves room for more than usual.
+MEMORY_WORDS = 1_200_000
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -92,7 +94,7 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
+        encode = encoder(shared.value, MEMORY_WORDS).encode
         sequence = TaskContext.get().partitionId() << 36
         waiting: list[tuple] = []
         room = int(capacity * BATCH_WINDOWS * FILL)

@@ -42,10 +42,9 @@ def test_encoder_equals_plain_encoding(model):
 
 
 def test_encoder_forgets_without_changing_ids(model, monkeypatch):
-    monkeypatch.setattr(encoding, "MEMORY_WORDS", 3)
     monkeypatch.setattr(encoding, "STEP_BYTES", 10)
     texts = [text for _, text in TEXTS if text and len(text) < 1000]
-    found = [ids.tolist() for ids in encoding.WordEncoder(model).encode(pa.array(texts))]
+    found = [ids.tolist() for ids in encoding.WordEncoder(model, 3).encode(pa.array(texts))]
     assert found == [plain_ids(model, text) for text in texts]
 
 
