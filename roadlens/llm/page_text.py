@@ -4,8 +4,9 @@ Pages of a host are compared in groups. Every opened container and every text bl
 named by the containers around it. Tokens that occur equally often on every page of a group
 form an equivalence class (Arasu and Garcia-Molina, "Extracting structured data from web
 pages", 2003). Classes found on most pages, whose tokens keep their order, make up the template;
-what lies between its tokens are the slots. The main text is what the slots hold inside the
-article, or outside menus, notices and the like where a page has no article.
+what lies between its tokens are the slots. The main text is what the slots hold, menus, notices
+and the like excepted. Where articles are marked and hold most of it, the slots outside them are
+left out.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = set("html body main article section div nav header footer aside form ul ol dl table td th details dialog menu fieldset".split())
+#: Containers that part an article into sections; lists and tables belong to the section around them, unless they are named.
+_SECTIONS = _CONTAINERS - set("ul ol dl table td th".split())
+#: These belong to the section around them even if they are named.
+_WITHIN = set("h1 h2 h3 h4 h5 h6 li dt dd tr td th".split())
 
 _OUTSIDE = set("nav footer aside form menu dialog".split())
 #: Words in a class, id or role that mark what is not the page's own text.
@@ -56,12 +61,13 @@ _HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?=$|[\s_-])", re.I)
 
 
 class Block(NamedTuple):
-    """A run of text: the containers around it, whether they are outside the main text, in an article."""
+    """A run of text: the containers around it, whether they are outside the main text, in an article, and the section's number."""
 
     place: tuple[str, ...]
     text: str
     outside: bool
     in_article: bool
+    section: int
 
 
 def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
@@ -69,7 +75,7 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
     page = page or ""
     blocks: list[Block] = []
     opened: list[tuple[str, ...]] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, name, outside, in an article
+    stack: list[tuple[str, str, bool, bool, int]] = []  # tag, name, outside, in an article, section
     text: list[str] = []
 
     def close_block() -> None:
@@ -77,7 +83,7 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
             # character references are decoded first, so a reference to a space counts as one
             words = " ".join(html.unescape("".join(text)).split())
             if words:
-                blocks.append(Block(tuple(e[1] for e in stack), words, bool(stack) and stack[-1][2], bool(stack) and stack[-1][3]))
+                blocks.append(Block(tuple(e[1] for e in stack), words, *(stack[-1][2:] if stack else (False, False, -1))))
             text.clear()
 
     at = 0
@@ -104,10 +110,12 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
             stack.pop()
         if tag in _VOID or tag not in _CONTAINERS and not names:
             continue
-        outside, in_article = (stack[-1][2], stack[-1][3]) if stack else (False, False)
+        outside, in_article, section = stack[-1][2:] if stack else (False, False, -1)
         outside = outside or tag in _OUTSIDE or bool(_OUTSIDE_NAME.search(names))
         outside = outside or not in_article and (tag == "header" or bool(_HEADER_NAME.search(names)))
-        stack.append((tag, f"{tag}.{names}" if names else tag, outside, in_article or tag in ("article", "main")))
+        if tag in _SECTIONS or names and tag not in _WITHIN:
+            section = len(opened)
+        stack.append((tag, f"{tag}.{names}" if names else tag, outside, in_article or tag in ("article", "main"), section))
         opened.append(tuple(e[1] for e in stack))
     text.append(page[at:])
     close_block()
@@ -141,13 +149,20 @@ def extract(pages: Iterable[str | None]) -> list[str]:
     """The main text of each of some pages of one host."""
     parsed = [parse(page) for page in pages]
     template = deduce_template(parsed)
-    texts = []
-    for blocks, _ in parsed:
-        own = [block for block in blocks if not block.outside]
-        article = [block.text for block in own if block.in_article]
-        # what an article says is its own, even if other pages say the same
-        texts.append("\n\n".join(article or [b.text for b in own if (b.place, b.text) not in template]))
-    return texts
+    return ["\n\n".join(block.text for block in _main_blocks(blocks, template)) for blocks, _ in parsed]
+
+
+def _main_blocks(blocks: list[Block], template: set[tuple]) -> list[Block]:
+    """The blocks of a page that are its main text."""
+    own = [block for block in blocks if not block.outside]
+    filled = {block.section for block in own if (block.place, block.text) not in template}
+    # a line that articles share is part of the text around it, but a section of nothing else is template
+    held = [b for b in own if (b.section in filled if b.in_article else (b.place, b.text) not in template)]
+    article = [block for block in held if block.in_article]
+    if 2 * sum(len(block.text) for block in article) >= sum(len(block.text) for block in held):
+        held = article
+    # nothing tells an article that other pages repeat whole from the template
+    return held or [block for block in own if block.in_article]
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

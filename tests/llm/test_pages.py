@@ -24,6 +24,16 @@ def test_template_text_is_dropped_where_no_article_is_marked():
     assert page_text.extract(pages) == [f"Story {k}" for k in range(6)]
 
 
+def test_template_text_is_dropped_inside_articles():
+    page = "<main><div class=k1>Get our app</div><div class=k2><h2 class=t>Facts</h2><p>Story {0}</p><p>To be continued</p></div></main>"
+    assert page_text.extract([page.format(k) for k in range(6)]) == [f"Facts\n\nStory {k}\n\nTo be continued" for k in range(6)]
+
+
+def test_text_outside_marked_teasers_is_kept():
+    page = "<body><div class=k1><p>Long story number {0}, told in full</p></div><article>Latest news</article><article>Read {0}</article></body>"
+    assert page_text.extract([page.format(k) for k in range(6)]) == [f"Long story number {k}, told in full\n\nRead {k}" for k in range(6)]
+
+
 def test_broken_pages():
     assert page_text.extract([None, "", "<p", "text &am", "<article><p>cut of", "<!-- x", "<a title='>'>b</a>"]) == ["", "", "", "text &am", "cut of", "", "b"]
 
