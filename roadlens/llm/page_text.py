@@ -50,14 +50,18 @@ _SECTIONS = _CONTAINERS - set("ul ol dl table td th".split())
 _WITHIN = set("h1 h2 h3 h4 h5 h6 li dt dd tr td th".split())
 
 _OUTSIDE = set("nav footer aside form menu dialog".split())
-#: Words in a class, id or role that mark what is not the page's own text.
-_OUTSIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscri\w+|sidebar|side"
+#: These hold the main text, whatever the layout that their class or id names.
+_NEVER_OUTSIDE = set("html body main article".split())
+_OUTSIDE_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscri\w+|sidebar|side"
     r"|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|masthead|complementary|comments?|respond|replies|reply"
-    r"|disqus|related|shar(?:e|ing)|social|popup|modal|login|signup|search)(?=$|[\s_-])",
-    re.I,
+    r"|disqus|related|shar(?:e|ing)|social|popup|modal|login|signup|search)"
 )
-_HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?=$|[\s_-])", re.I)
+#: Words that only say where or in what form something stands.
+_FORM_WORD = r"(?:site|page|main|top|bottom|primary|secondary|global|mobile|widget|area|list|box|bar|block|form|links?|buttons?|icons?|posts|articles|items)"
+#: A whole class, id or role that marks what is not the page's own text: "side" and "site-menu", but not "side-effects".
+_OUTSIDE_NAME = re.compile(rf"(?<!\S)(?:{_FORM_WORD}[_-]+)*{_OUTSIDE_WORD}(?:[_-]+(?:{_OUTSIDE_WORD}|{_FORM_WORD}|\d+))*(?!\S)", re.I)
+_HEADER_NAME = re.compile(rf"(?<!\S)(?:{_FORM_WORD}[_-]+)*header(?:[_-]+{_FORM_WORD})*(?!\S)", re.I)
 
 
 class Block(NamedTuple):
@@ -111,8 +115,11 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
         if tag in _VOID or tag not in _CONTAINERS and not names:
             continue
         outside, in_article, section = stack[-1][2:] if stack else (False, False, -1)
-        outside = outside or tag in _OUTSIDE or bool(_OUTSIDE_NAME.search(names))
-        outside = outside or not in_article and (tag == "header" or bool(_HEADER_NAME.search(names)))
+        if tag == "main":  # a page has one, so what is around it is layout
+            outside = False
+        elif tag not in _NEVER_OUTSIDE:
+            outside = outside or tag in _OUTSIDE or bool(_OUTSIDE_NAME.search(names))
+            outside = outside or not in_article and (tag == "header" or bool(_HEADER_NAME.search(names)))
         if tag in _SECTIONS or names and tag not in _WITHIN:
             section = len(opened)
         stack.append((tag, f"{tag}.{names}" if names else tag, outside, in_article or tag in ("article", "main"), section))

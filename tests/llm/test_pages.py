@@ -34,6 +34,15 @@ def test_text_outside_marked_teasers_is_kept():
     assert page_text.extract([page.format(k) for k in range(6)]) == [f"Long story number {k}, told in full\n\nRead {k}" for k in range(6)]
 
 
+def test_layout_names_do_not_hide_the_text():
+    for names in ("class='right-sidebar'", "class='post comments-open'", "id=search"):
+        assert page_text.extract([f"<html {names}><body {names}><p>Story</p></body></html>"]) == ["Story"]
+        assert page_text.extract([f"<body><div {names}><main {names}><p>Story</p></main></div></body>"]) == ["Story"]
+    article = "<article class=search><p>Doses</p><section id='side-effects'><p>Sleep</p></section><div class='x {}'>No text</div></article>"
+    for name in ("side", "site-menu", "related-posts", "cookie_notice", "share-buttons", "comments"):
+        assert page_text.extract([article.format(name)]) == ["Doses\n\nSleep"]
+
+
 def test_broken_pages():
     assert page_text.extract([None, "", "<p", "text &am", "<article><p>cut of", "<!-- x", "<a title='>'>b</a>"]) == ["", "", "", "text &am", "cut of", "", "b"]
 
