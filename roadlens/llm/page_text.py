@@ -155,7 +155,9 @@ def deduce_template(pages: list[tuple[list[Block], list[tuple[str, ...]]]]) -> s
 def extract(pages: Iterable[str | None]) -> list[str]:
     """The main text of each of some pages of one host."""
     parsed = [parse(page) for page in pages]
-    template = deduce_template(parsed)
+    # copies of a page count once, also under other notices, or their text would pass for template
+    distinct = {tuple((b.place, b.text) for b in page[0] if not b.outside): page for page in parsed}
+    template = deduce_template(list(distinct.values()))
     return ["\n\n".join(block.text for block in _main_blocks(blocks, template)) for blocks, _ in parsed]
 
 

@@ -34,6 +34,13 @@ def test_text_outside_marked_teasers_is_kept():
     assert page_text.extract([page.format(k) for k in range(6)]) == [f"Long story number {k}, told in full\n\nRead {k}" for k in range(6)]
 
 
+def test_copies_of_a_page_keep_their_text():
+    page = "<body><div class=ad>{1}</div><div>Company name</div><div class=x><p>Story {0}</p></div></body>"
+    stories = [0] * 7 + [1, 2, 3]
+    assert page_text.extract([page.format(k, n) for n, k in enumerate(stories)]) == [f"Story {k}" for k in stories]
+    assert page_text.extract(["<body><p>Story</p></body>"] * 5) == ["Story"] * 5
+
+
 def test_layout_names_do_not_hide_the_text():
     for names in ("class='right-sidebar'", "class='post comments-open'", "id=search"):
         assert page_text.extract([f"<html {names}><body {names}><p>Story</p></body></html>"]) == ["Story"]
