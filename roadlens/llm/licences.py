@@ -1,9 +1,10 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
-Texts are normalised to lower-case words. A passage is a stretch of words in which bigrams of
-one licence template follow each other closely; its coefficient is twice the number of shared
-bigrams over the bigrams of both. Size bounds come first: a passage that shares too few
-bigrams, or is too long for its template, can't reach the threshold whatever it says.
+Texts are normalised to lower-case words. Where bigrams of one licence template follow each
+other closely, every window from one of them to another is compared with the template: its
+coefficient is twice the number of shared bigrams over the bigrams of both. So notices that
+follow each other are told apart. Of windows that overlap, the one that shares most is taken.
+Size bounds come first: what shares too few bigrams can't reach the threshold whatever it says.
 Everything is done by Spark's own expressions, joins and groupings.
 """
 
@@ -67,35 +68,89 @@ def licence_passages(
 ) -> DataFrame:
     """Passages that reach the threshold: doc_id, licence, dice, first_word, n_words.
 
-    One row per document, licence and place: the template that fits best. ``templates`` is a
+    One row per document and place: the template that fits best. ``templates`` is a
     small table with the columns licence and template.
     """
-    numbered = templates.select("licence", "template", F.array_distinct(_bigrams("template")).alias("bigrams"))
+    share = threshold / (2 - threshold)  # of a template's bigrams, at least, are in a passage that reaches the threshold
+    numbered = templates.select("licence", F.xxhash64("licence", "template").alias("template"), F.array_distinct(_bigrams("template")).alias("bigrams"))
     known = numbered.select("licence", "template", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
     by_bigram = known.groupBy("bigram").agg(F.collect_list(F.struct("licence", "template", "size")).alias("of"))
-    text = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    bigrams = text.select("doc_id", F.posexplode(_bigrams("text")).alias("at", "bigram"))
-    shared = bigrams.join(F.broadcast(by_bigram), "bigram").select("doc_id", "at", "bigram", F.inline("of"))
-    order = Window.partitionBy("doc_id", "template", "licence").orderBy("at")
+    # as no more than the rest may be missing, one more than that can't all be; long bigrams are the rarest
+    by_length = F.array_sort(F.transform("bigrams", lambda bigram: F.struct((-F.length(bigram)).alias("length"), bigram.alias("bigram"))))
+    rest = F.floor(F.size("bigrams") * (1 - share) + 1e-9).cast("int")
+    keys = numbered.select(F.explode(F.slice(by_length, F.lit(1), rest + 1)).alias("key")).agg(F.collect_set("key.bigram").alias("keys"))
+    texts = (
+        docs.filter(F.col(id_column).isNotNull())
+        .select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+        .select("doc_id", _bigrams("text").alias("bigrams"))
+        .join(F.broadcast(keys), F.arrays_overlap("bigrams", "keys"))
+        .select("doc_id", F.xxhash64("bigrams").alias("text"), "bigrams")
+        .repartition("doc_id")
+        .dropDuplicates(["doc_id", "text"])
+    )
+    bigrams = texts.select("doc_id", "text", F.posexplode("bigrams").alias("at", "bigram")).join(F.broadcast(by_bigram), "bigram")
+    before = F.lag("at", 1, -1).over(Window.partitionBy("doc_id", "text", "bigram").orderBy("at"))
+    shared = bigrams.withColumn("before", before).select("doc_id", "text", "at", "before", F.inline("of"))
+    order = Window.partitionBy("doc_id", "text", "template", "licence").orderBy("at")
     starts = (F.col("at") - F.lag("at").over(order) <= GAP).cast("int")
-    passage = F.sum(1 - F.coalesce(starts, F.lit(0))).over(order)
-    found = (
-        shared.withColumn("passage", passage)
-        .groupBy("doc_id", "licence", "template", "size", "passage")
-        .agg(F.count_distinct("bigram").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
-        .withColumn("own", F.col("last") - F.col("first") + 1)
-        # the size bounds: at best all bigrams of the smaller side are shared
-        .filter(F.col("n") >= threshold / (2 - threshold) * F.col("size"))
-        .filter(F.col("own") <= (2 - threshold) / threshold * F.col("size"))
-        .withColumn("dice", 2 * F.col("n") / (F.col("own") + F.col("size")))
-        .filter(F.col("dice") >= threshold)
+    stretch = F.sum(1 - F.coalesce(starts, F.lit(0))).over(order)
+    windows = (
+        shared.withColumn("stretch", stretch)
+        .groupBy("doc_id", "text", "licence", "template", "size", "stretch")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "before"))).alias("hits"))
+        .filter(F.size("hits") >= share * F.col("size") - 1e-9)
+        .select("doc_id", "text", "licence", F.explode(_windows(F.col("hits"), F.col("size"), share)).alias("w"))
+        .filter(F.col("w.dice") >= threshold)
     )
-    best = F.max_by(F.struct("licence", "dice", "first", "own"), F.struct("dice", "n", "licence"))
+    # the smallest comes first: most shared bigrams, weighted by the coefficient
+    ranked = F.struct(
+        (-F.col("w.n") * F.col("w.dice")).alias("rank"), (-F.col("w.dice")).alias("fit"), F.col("w.first").alias("first"),
+        F.col("w.last").alias("last"), F.col("licence").alias("licence"),
+    )
     return (
-        found.groupBy("doc_id", "last")
-        .agg(best.alias("best"))
-        .select("doc_id", "best.licence", "best.dice", F.col("best.first").alias("first_word"), (F.col("best.own") + 1).alias("n_words"))
-    )
+        windows.groupBy("doc_id", "text", "w.first", "w.last")
+        .agg(F.min(ranked).alias("best"))
+        .groupBy("doc_id", "text")
+        .agg(F.array_sort(F.collect_list("best")).alias("ranked"))
+        .select("doc_id", F.explode(_apart(F.col("ranked"))).alias("p"))
+        .select(
+            "doc_id", "p.licence", (-F.col("p.fit")).alias("dice"), F.col("p.first").alias("first_word"),
+            (F.col("p.last") - F.col("p.first") + 2).alias("n_words"),
+        )
+    )
+
+
+def _windows(hits: Column, size: Column, share: float) -> Column:
+    """For every shared bigram, the window starting there that fits best: n, dice, first, last.
+
+    ``hits`` has the places of the shared bigrams, in order, and where each bigram stood before.
+    """
+
+    def from_hit(hit: Column, number: Column) -> Column:
+        def extend(best: Column, last: Column) -> Column:
+            seen = best["seen"] + (last["before"] < hit["at"]).cast("int")
+            dice = 2 * seen / (last["at"] - hit["at"] + 1 + size)
+            longer = F.struct(seen.alias("seen"), seen.alias("n"), dice.alias("dice"), hit["at"].alias("first"), last["at"].alias("last"))
+            same = F.struct(seen.alias("seen"), best["n"].alias("n"), best["dice"].alias("dice"), best["first"].alias("first"), best["last"].alias("last"))
+            return F.when(dice >= best["dice"], longer).otherwise(same)
+
+        none = F.struct(
+            F.lit(0).alias("seen"), F.lit(0).alias("n"), F.lit(0.0).alias("dice"), hit["at"].alias("first"), hit["at"].alias("last")
+        )
+        # a longer window can't reach the threshold
+        return F.aggregate(F.slice(hits, number + 1, F.ceil(size / share).cast("int") + 1), none, extend)
+
+    return F.transform(hits, from_hit)
+
+
+def _apart(ranked: Column) -> Column:
+    """The passages that overlap none before them in the ranking."""
+
+    def add(kept: Column, new: Column) -> Column:
+        overlaps = F.exists(kept, lambda old: (old["first"] <= new["last"]) & (old["last"] >= new["first"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(new)))
+
+    return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
 
 
 def scan_licences(

@@ -95,3 +95,16 @@ def test_notices_are_found_anywhere(spark):
     for i in (21, 23):  # here the passage is the whole text
         assert best[i] == pytest.approx(max(plain_dice(NOTICES[i][0], t.template) for t in templates.collect()))
     assert licences.scan_licences(docs.limit(0), templates).count() == 0
+
+
+def test_adjacent_notices_are_told_apart(spark):
+    texts = {
+        1: ("Licensed under the MIT License. Licensed under the MIT License.", ["MIT"] * 2),
+        2: ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+        3: ("Released under the MIT License.\n" * 300, ["MIT"] * 300),
+        4: ("Licensed under the MIT License or released under the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    }
+    docs = documents(spark, [(i, text) for i, (text, _) in texts.items()])
+    found = licences.licence_passages(docs.union(docs), licences.licence_templates(spark)).orderBy("doc_id", "first_word").collect()
+    assert all(row.dice == 1 for row in found)
+    assert {i: [row.licence for row in found if row.doc_id == i] for i in texts} == {i: names for i, (_, names) in texts.items()}
