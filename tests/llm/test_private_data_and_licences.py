@@ -108,3 +108,41 @@ def test_adjacent_notices_are_told_apart(spark):
     found = licences.licence_passages(docs.union(docs), licences.licence_templates(spark)).orderBy("doc_id", "first_word").collect()
     assert all(row.dice == 1 for row in found)
     assert {i: [row.licence for row in found if row.doc_id == i] for i in texts} == {i: names for i, (_, names) in texts.items()}
+
+
+GNU = "This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software Foundation; "
+BSD = """Copyright (c) 2019, A. Author. All rights reserved.
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+HEADERS = [
+    (GNU.format("program", "General Public License") + "either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+    (GNU.format("program", "General Public License") + "either version 3 of the License, or (at your option) any later version.", "GPL-3.0"),
+    (GNU.format("library", "Lesser General Public License") + "either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    (GNU.format("library", "Lesser General Public License") + "either version 3 of the License, or (at your option) any later version.", "LGPL-3.0"),
+    (GNU.format("program", "Affero General Public License") + "either version 3 of the License, or (at your option) any later version.", "AGPL-3.0"),
+    (BSD.format(""), "BSD-2-Clause"),
+    (BSD.format("* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this "
+                "software without specific prior written permission.\n"), "BSD-3-Clause"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that", "ISC"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+     '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+     "distribute, sublicense, and/or sell copies of the Software, and to permit persons", "MIT"),
+    ('Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.', "Apache-2.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+     " * file, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+    ("To the extent possible under law, Some One has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+    ("The text is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+]
+
+
+def test_usual_file_headers_are_found(spark):
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(HEADERS)])
+    found = {row.doc_id: row.licences for row in licences.scan_licences(docs, licences.licence_templates(spark)).collect()}
+    assert found == {i: [licence] for i, (_, licence) in enumerate(HEADERS)}
