@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import (
-    decontamination, licences, packing, page_text, pseudonyms, quality_model, quality_rules, simhash, token_store, urls,
-)
+    clustering, collocations, decontamination, edit_fingerprints, licences, packing, page_text, pseudonyms, quality_model, quality_rules, simhash, token_store, urls,
+)
 from roadlens.llm.encoding import read_model
 from roadlens.session import fresh_path
 
@@ -99,7 +99,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "found.*").select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-    )
+    )
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +112,19 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices of every document."""
     return licences.scan_licences(read_table(spark, folder, "documents"), licences.licence_templates(spark))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every 64-dimensional embedding after ten rounds of k-means with eight centroids."""
+    return clustering.cluster_vectors(read_table(spark, folder, "embeddings"), dimensions=64, clusters=8, rounds=10, seed=3)
+
+
+def edited_document_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    return edit_fingerprints.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of phrases that occur at least 100 times."""
+    best = collocations.best_collocations(read_table(spark, folder, "documents"), top=2000, min_count=100)
+    return best.withColumnRenamed("language", "lang")
