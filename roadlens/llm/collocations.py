@@ -30,11 +30,13 @@ from roadlens.llm.tables import stored
 
 LONGEST = 5
 #: Bytes of text read at a time, and phrases that one summary should cover.
-STEP_BYTES, SUMMARY_PHRASES = 4_000_000, 1 << 23
+STEP_BYTES, SUMMARY_PHRASES = 2_500_000, 1 << 23
 #: Counters per phrase that could be frequent. More counters let fewer rare phrases through.
 SLACK = 4
 #: Bits of the bitmaps of frequent words and phrases (16 MB each, whatever the corpus).
 BITMAP_BITS = 27
+#: A surviving phrase sets one bit for each factor, so that few others find all of theirs set.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 _ENDS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" ")
 _WORD_ROWS = "language string, phrase string, words int, n long"
@@ -76,6 +78,11 @@ class Block:
             yield length, places, mixed ^ mixed >> np.uint64(32)
 
 
+def _spread(hashes: np.ndarray, factor: int) -> np.ndarray:
+    """Another hash of the part of a phrase's hash that summaries keep."""
+    return (hashes >> np.uint64(28)) * np.uint64(factor)
+
+
 def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bit = hashes >> np.uint64(64 - BITMAP_BITS)
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -165,14 +172,18 @@ class Summary:
         return keys[counts + self.lowered >= self.min_count]
 
 
+def partition_bits(n_words: int) -> int:
+    """Phrases are dealt to 2 ** bits partitions by the first bits of their hash."""
+    return min(16, max(4, ((LONGEST - 1) * n_words // SUMMARY_PHRASES).bit_length()))
+
+
 def surviving_phrases(texts: DataFrame, frequent_words: np.ndarray, n_words: int, min_count: int) -> DataFrame:
-    """Hashes (their first 64 - 32 + partition bits) of all phrases that may occur ``min_count`` times.
+    """Three hashes (see ``_spread``) of every phrase that may occur ``min_count`` times.
 
     ``texts`` has the columns language and text, ``n_words`` is their number of words.
     """
-    phrases = (LONGEST - 1) * n_words
-    bits = min(16, max(4, (phrases // SUMMARY_PHRASES).bit_length()))
-    capacity = SLACK * (phrases // (min_count << bits) + 1000)
+    bits = partition_bits(n_words)
+    capacity = SLACK * ((LONGEST - 1) * n_words // (min_count << bits) + 1000)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -196,12 +207,31 @@ def surviving_phrases(texts: DataFrame, frequent_words: np.ndarray, n_words: int
                 summaries.setdefault(number, Summary(capacity, min_count)).add(np.frombuffer(keys, "<u4"), np.frombuffer(counts, "<u4"))
         for number, summary in summaries.items():
             hashes = (np.uint64(number) << np.uint64(32) | summary.survivors().astype(np.uint64)) << np.uint64(32 - bits)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+            for factor in FACTORS:
+                yield pa.RecordBatch.from_arrays([pa.array(_spread(hashes, factor).view(np.int64))], ["hash"])
 
     parts = texts.mapInArrow(dealt, "partition int, keys binary, counts binary")
     return parts.repartition("partition").mapInArrow(summarised, "hash long")
 
 
+def _packed(block: Block, length: int, places: np.ndarray, partition: np.ndarray) -> pa.RecordBatch:
+    """Counts of the phrases at some places: one row per partition, which holds all its phrases."""
+    order = np.argsort(partition, kind="stable")
+    numbers, first = np.unique(partition[order], return_index=True)
+    words = [block.words.take(pa.array(block.numbers[places[order] + k])) for k in range(length)]
+    phrases = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())).cast(pa.string())
+    counts = [pc.value_counts(phrases[a:b]) for a, b in zip(first, [*first[1:], len(phrases)])]
+    columns = [
+        pa.array(numbers, pa.int32()), pa.repeat(block.language, len(numbers)), pa.repeat(pa.scalar(length, pa.int32()), len(numbers)),
+        pa.array([part.field("values") for part in counts], pa.list_(pa.string())), pa.array([part.field("counts") for part in counts], pa.list_(pa.int64())),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["partition", "language", "words", "phrases", "counts"])
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(parts).group_by("phrase").aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
+
+
 def count_phrases(docs: DataFrame, min_count: int = 100, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Exact counts of all phrases of 1 to 5 words that occur ``min_count`` times in their language.
 
@@ -218,16 +248,32 @@ def count_phrases(docs: DataFrame, min_count: int = 100, text_column: str = "tex
     context = docs.sparkSession.sparkContext
     survivors = context.broadcast((frequent_words, _bitmap(surviving_phrases(texts, frequent_words, n_words, min_count))))
 
+    bits = partition_bits(n_words)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, surviving = survivors.value
         for block in blocks(batches):
             for length, places, hashes in block.phrase_hashes(block.part_at_rare_words(frequent)):
-                places = places[_is_set(surviving, hashes)]
-                parts = [block.words.take(pa.array(block.numbers[places + k])) for k in range(length)]
-                counts = pc.value_counts(pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())))
-                yield _rows(block.language, counts.field("values"), length, counts.field("counts"))
+                for factor in FACTORS:
+                    hit = _is_set(surviving, _spread(hashes, factor))
+                    places, hashes = places[hit], hashes[hit]
+                yield _packed(block, length, places, (hashes >> np.uint64(64 - bits)).astype(np.int32))
 
-    phrases = texts.mapInArrow(counted, _WORD_ROWS).groupBy("language", "phrase", "words").agg(total).filter(F.col("n") >= min_count)
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[tuple[str, int], list[pa.Table]] = {}
+        for batch in batches:
+            for language, length, phrases, counts in zip(*batch.columns[1:]):
+                parts = waiting.setdefault((language.as_py(), length.as_py()), [])
+                parts.append(pa.table({"phrase": phrases.values, "n": counts.values}))
+                if len(parts) == 1000:
+                    parts[:] = [_summed(parts)]
+        for (language, length), parts in waiting.items():
+            whole = _summed(parts).filter(pc.field("n") >= min_count).combine_chunks()
+            for part in whole.to_batches():
+                yield _rows(language, part["phrase"], length, part["n"])
+
+    packed = texts.mapInArrow(counted, "partition int, language string, words int, phrases array<string>, counts array<long>")
+    phrases = packed.repartition("partition").mapInArrow(summed, _WORD_ROWS)
     return words.union(stored(phrases, "frequent-phrases"))
 
 
