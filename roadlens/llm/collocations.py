@@ -30,7 +30,7 @@ from roadlens.llm.tables import stored
 
 LONGEST = 5
 #: Bytes of text read at a time, and phrases that one summary should cover.
-STEP_BYTES, SUMMARY_PHRASES = 2_500_000, 1 << 23
+STEP_BYTES, SUMMARY_PHRASES = 4_000_000, 1 << 23
 #: Counters per phrase that could be frequent. More counters let fewer rare phrases through.
 SLACK = 4
 #: Bits of the bitmaps of frequent words and phrases (16 MB each, whatever the corpus).
@@ -134,6 +134,19 @@ def _rows(language: str, phrases: pa.Array, words: int, counts) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays(columns, ["language", "phrase", "words", "n"])
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones and so on, which Spark's shuffle compresses well."""
+    return values.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _pack_ascending(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 class Summary:
     """A Misra-Gries summary of counted keys that keeps every key counted ``min_count`` times.
 
@@ -193,18 +206,16 @@ def surviving_phrases(texts: DataFrame, frequent_words: np.ndarray, n_words: int
                 continue
             partition = (hashes >> np.uint64(32)).astype(np.int32)
             numbers, first = np.unique(partition, return_index=True)
-            bounds = np.append(first, len(hashes)).astype(np.int32)
-            keys = pa.py_buffer(hashes.astype("<u4").tobytes())
-            sizes = pa.py_buffer(counts.astype("<u4").tobytes())
-            offsets = pa.py_buffer((4 * bounds).tobytes())
-            packed = [pa.BinaryArray.from_buffers(pa.binary(), len(numbers), [None, offsets, data]) for data in (keys, sizes)]
+            bounds = np.append(first, len(hashes))
+            keys, counts = hashes.astype("<u4"), counts.astype("<u4")
+            packed = [pa.array([pack(column[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()) for pack, column in ((_pack_ascending, keys), (_pack, counts))]
             yield pa.RecordBatch.from_arrays([pa.array(numbers), *packed], ["partition", "keys", "counts"])
 
     def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, Summary] = {}
         for batch in batches:
             for number, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                summaries.setdefault(number, Summary(capacity, min_count)).add(np.frombuffer(keys, "<u4"), np.frombuffer(counts, "<u4"))
+                summaries.setdefault(number, Summary(capacity, min_count)).add(np.cumsum(_unpack(keys), dtype="<u4"), _unpack(counts))
         for number, summary in summaries.items():
             hashes = (np.uint64(number) << np.uint64(32) | summary.survivors().astype(np.uint64)) << np.uint64(32 - bits)
             for factor in FACTORS:
