@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.categories import decode, dictionary_sizes, encode, fit_frequency_index
-from roadlens.plans.modelling import train_test
+from roadlens.plans.modelling import build_modelling_table, rebalanced, split, train_test
 from roadlens.schemas import AREA_CODES, KEY, ROW_ID
 
+#: The text columns of the modelling table and the names of their category numbers.
+CATEGORY_INDEXES = {KEY: "Id_num", **AREA_CODES}
+
 
 def index_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency dictionaries of the two area-code columns over T (LAH_num, LoAL_num)."""
@@ -23,15 +26,30 @@ def index_accident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.select(F.col("value").alias(KEY), F.col("idx").alias("Id_num"), "row_count")
 
 
-def encoded_test_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(E with LAH_num and LoAL_num from T's dictionaries, the same without the source text)."""
-    train, test = train_test(spark, data_dir)
-    dictionary = fit_frequency_index(train, AREA_CODES)
+def encode_parts(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the category numbers of all text columns to training and test rows.
+
+    ``parts`` has a ``part`` column ('train' or 'test'). The dictionaries are fitted on the
+    training rows and applied to both parts, so equal text has equal numbers everywhere; a
+    value that no training row has gets the dictionary's size. Returns the encoded rows, text
+    included, and the dictionaries. :func:`without_text` drops the text columns.
+    """
+    dictionary = fit_frequency_index(parts.filter(F.col("part") == "train"), CATEGORY_INDEXES)
     sizes = dictionary_sizes(dictionary)
-    encoded = test
-    for column, name in AREA_CODES.items():
-        encoded = encode(encoded, dictionary, column, name, index_name=name, size=sizes.get(name, 0))
-    return encoded, encoded.drop(*AREA_CODES.keys())
+    for column, name in CATEGORY_INDEXES.items():
+        parts = encode(parts, dictionary, column, name, index_name=name, size=sizes.get(name, 0))
+    return parts, dictionary
+
+
+def without_text(encoded: DataFrame) -> DataFrame:
+    """Encoded rows without the text columns that their category numbers stand for."""
+    return encoded.drop(*CATEGORY_INDEXES)
+
+
+def encoded_train_test_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category numbers of every training and test row."""
+    encoded, _ = encode_parts(split(rebalanced(build_modelling_table(spark, data_dir))))
+    return encoded.select(*ROW_ID, "part", *CATEGORY_INDEXES.values())
 
 
 def decode_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:

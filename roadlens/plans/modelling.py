@@ -20,6 +20,7 @@ from roadlens.operators.sampling import keyed_sample, keyed_split
 from roadlens.schemas import ACCIDENTS, CASUALTIES, KEY, LABEL, ROW_ID, SEVERITY, TABLES, VEHICLES
 from roadlens.session import fresh_path
 from roadlens.sources import read_tables
+from roadlens.sources.parts import read_parts
 
 SEED = 42
 REBALANCE = {1: 0.9, 0: 0.1}
@@ -29,8 +30,10 @@ SPLIT_KEY = [KEY]
 #: Column with a hash of the source positions of the rows that a row was joined from. Seeded draws
 #: use it, so they judge repeated rows one by one and depend neither on the join's plan nor on a retry.
 POSITION = "source_position"
-#: Setting that names the folder of a stored modelling table.
+#: Settings that name the folder of a stored modelling table, whole or kept by year.
 STORED_TABLE = "spark.roadlens.modellingTable"
+YEARLY_TABLE = "spark.roadlens.yearlyModellingTable"
+YEAR = "year"
 
 
 def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -53,10 +56,14 @@ def modelling_rows(tables: dict[str, DataFrame], hot_rows: int | None = HOT_KEY_
 
 
 def build_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """M: read from the folder named in ``spark.roadlens.modellingTable``, or joined from the Parquet tables.
+    """M: read from the stored table that a setting names, or joined from the Parquet tables.
 
-    :func:`modelling_table` writes that folder, so later jobs don't join again.
+    :func:`modelling_table` writes the folder for ``spark.roadlens.modellingTable`` and
+    ``plans.yearly`` the one for ``spark.roadlens.yearlyModellingTable``, so later jobs don't join again.
     """
+    yearly = spark.conf.get(YEARLY_TABLE, None)
+    if yearly:
+        return read_parts(spark, yearly, YEAR, position=POSITION).drop(YEAR)
     stored = spark.conf.get(STORED_TABLE, None)
     return spark.read.parquet(stored) if stored else modelling_rows(cleaned_tables(spark, data_dir))
 

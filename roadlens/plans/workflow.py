@@ -16,31 +16,38 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from roadlens.operators import models as ml
-from roadlens.operators.categories import dictionary_sizes, encode, fit_frequency_index
 from roadlens.operators.cleaning import drop_incomplete
 from roadlens.operators.evaluation import compare_scored_tables
 from roadlens.operators.features import assemble_features
 from roadlens.operators.profiling import describe_numeric, value_counts
+from roadlens.plans.categories import encode_parts
+from roadlens.plans.exports import REPORT_SCHEMA
 from roadlens.plans.modelling import modelling_rows, rebalanced, split
-from roadlens.schemas import AREA_CODES, FEATURES, KEY, LABEL, ROW_ID, SCHEMAS, SEVERITY, TABLES
+from roadlens.schemas import FEATURES, LABEL, ROW_ID, SCHEMAS, SEVERITY, TABLES
 from roadlens.session import fresh_path
-from roadlens.sources import read_csv, write_report_csv
+from roadlens.sources import read_csv, read_report_csv, write_report_csv
 
 REPORT_COLUMNS = ["ModelName", "recall", "accuracy", "f_one_score", "precision", "legacy_accuracy"]
-CATEGORY_INDEXES = {KEY: "Id_num", **AREA_CODES}
 
 
 @dataclass
 class WorkflowResult:
-    """Everything the job produces; all tables are DataFrames, models are fitted MLlib models."""
+    """Everything the job produces; all tables are DataFrames, models are fitted MLlib models.
+
+    ``train`` and ``test`` have all columns of the modelling table with the category numbers of
+    the text columns; ``plans.categories.without_text`` drops the text.
+    """
 
     report: DataFrame
     longitude_profile: DataFrame
     label_counts: DataFrame
     cluster_centres: DataFrame
     training_clusters: DataFrame
+    train: DataFrame
+    test: DataFrame
     dictionary: DataFrame
     models: dict = field(default_factory=dict)
 
@@ -68,14 +75,9 @@ def run_severity_workflow(
     sample_path = fresh_path(spark, "workflow_sample")
     split(rebalanced(modelling_rows(tables))).write.parquet(sample_path)
     sample = spark.read.parquet(sample_path)
-    train = sample.filter(F.col("part") == "train").drop("part")
-    test = sample.filter(F.col("part") == "test").drop("part")
-
-    dictionary = fit_frequency_index(train, CATEGORY_INDEXES)
-    sizes = dictionary_sizes(dictionary)
-    for column, name in CATEGORY_INDEXES.items():
-        train = encode(train, dictionary, column, name, index_name=name, size=sizes.get(name, 0))
-        test = encode(test, dictionary, column, name, index_name=name, size=sizes.get(name, 0))
+    # No model uses the category numbers, so the fits below read the sample without them.
+    train, test = (sample.filter(F.col("part") == part).drop("part") for part in ("train", "test"))
+    encoded, dictionary = encode_parts(sample)
 
     longitude = describe_numeric(train, "Longitude")
     labels = value_counts(sample, LABEL)
@@ -99,11 +101,13 @@ def run_severity_workflow(
     t.unpersist()
     models["KMeans"] = kmeans
     return WorkflowResult(
-        report=read_csv(spark, report_dir).withColumnRenamed("_c0", "row_number"),
+        report=read_report_csv(spark, report_dir, StructType([*REPORT_SCHEMA, StructField("legacy_accuracy", DoubleType())])),
         longitude_profile=longitude,
         label_counts=labels,
         cluster_centres=centres,
         training_clusters=ml.assign_clusters(kmeans, t, keep),
+        train=encoded.filter(F.col("part") == "train").drop("part"),
+        test=encoded.filter(F.col("part") == "test").drop("part"),
         dictionary=dictionary,
         models=models,
     )

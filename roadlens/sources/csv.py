@@ -18,22 +18,23 @@ from roadlens.operators.ranking import global_index
 
 #: Reader options, for batches and streams alike, that neither change nor lose a value.
 EXACT = {
-    "header": True, "mode": "FAILFAST", "multiLine": True, "enforceSchema": False, "nullValue": "\0", "escape": '"',
+    "header": True, "mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0", "escape": '"',
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """A headered CSV file or folder. Without a schema, column types are inferred from text.
 
     Empty fields read as null and quoted empty fields as empty text. With a schema, values are
     never re-typed by guessing; a header whose names differ from the schema's, or a value that
-    doesn't fit its type, fails the read. Values may hold line breaks, so a file is read by one
-    task: export large tables as many files.
+    doesn't fit its type, fails the read. Without one, a column whose name is empty is called
+    ``_c<position>``. Large files are split among tasks; set ``line_breaks`` for files whose
+    values hold line breaks, each of which then is read by one task.
     """
-    reader = spark.read.options(**EXACT)
+    reader = spark.read.options(**EXACT).option("multiLine", line_breaks)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
+        return reader.options(inferSchema=True, enforceSchema=True).csv(path)
     return reader.schema(schema).csv(path)
 
 

@@ -23,7 +23,16 @@ def test_csv_keeps_every_value(spark, scratch):
     table = spark.createDataFrame(rows, "k int, text string, value double")
     path = os.path.join(scratch, "table")
     write_csv(table, path)
-    assert sorted(map(tuple, read_csv(spark, path, table.schema).collect())) == rows
+    assert sorted(map(tuple, read_csv(spark, path, table.schema, line_breaks=True).collect())) == rows
+
+
+def test_csv_reads_an_unnamed_first_column(spark, scratch):
+    path = os.path.join(scratch, "report.csv")
+    with open(path, "w") as file:
+        file.write(",name,share\n0,x,0.5\n1,y,1.25\n")
+    table = read_csv(spark, path)
+    assert table.dtypes == [("_c0", "int"), ("name", "string"), ("share", "double")]
+    assert sorted(map(tuple, table.collect())) == [(0, "x", 0.5), (1, "y", 1.25)]
 
 
 @pytest.mark.parametrize("text", ["b,a\nx,1\n", "a,b\none,x\n"])
