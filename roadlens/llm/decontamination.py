@@ -88,7 +88,7 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
 def with_passages(
     docs: DataFrame, benchmark: DataFrame, name: str, window: int = 10,
     text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """``docs`` with a column ``name``: n_words, n_hit (words in
     benchmark passages), hits (one bit a word) and items (ids of the items found, as text).
 

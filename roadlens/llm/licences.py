@@ -35,7 +35,7 @@ NOTICES = ("Licensed under {}", "Released under {}", "This work is licensed unde
 _COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
-}
+}
 _COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.0": "Generic"}
 _COMMONS_NOTICES = ("Licensed under a {}", "Licensed under the {}", "This work is licensed under a {}", "This work is licensed under the {}")
 
@@ -127,7 +127,7 @@ FILE_HEADERS = [
      "this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
     ("CC0-1.0", "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
-]
+]
 
 
 def licence_templates(spark: SparkSession) -> DataFrame:
@@ -193,7 +193,7 @@ def licence_passages(
     ranked = F.struct(
         (-F.col("w.n") * F.col("w.dice")).alias("rank"), (-F.col("w.dice")).alias("fit"), F.col("w.first").alias("first"),
         F.col("w.last").alias("last"), F.col("licence").alias("licence"),
-    )
+    )
     return (
         windows.groupBy("doc_id", "text", "w.first", "w.last")
         .agg(F.min(ranked).alias("best"))
@@ -204,7 +204,7 @@ def licence_passages(
             "doc_id", "p.licence", (-F.col("p.fit")).alias("dice"), F.col("p.first").alias("first_word"),
             (F.col("p.last") - F.col("p.first") + 2).alias("n_words"),
         )
-    )
+    )
 
 
 def _windows(hits: Column, size: Column, share: float) -> Column:
@@ -223,7 +223,7 @@ def _windows(hits: Column, size: Column, share: float) -> Column:
 
         none = F.struct(
             F.lit(0).alias("seen"), F.lit(0).alias("n"), F.lit(0.0).alias("dice"), hit["at"].alias("first"), hit["at"].alias("last")
-        )
+        )
         # a longer window can't reach the threshold
         return F.aggregate(F.slice(hits, number + 1, F.ceil(size / share).cast("int") + 1), none, extend)
 

@@ -31,7 +31,9 @@ LARGE_SHARE = 1 / 1000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^<>]*/>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<button\b[^<>]*>(?:[^<]|<(?!/?(?:button|p|div|section|article|main|h[1-6]|[uo]l|table|form|body)\b))*</button\s*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[a-z/!?][^>]*(?:>|\Z)",
     re.S | re.I,
@@ -65,21 +67,25 @@ _HEADER_NAME = re.compile(rf"(?<!\S)(?:{_FORM_WORD}[_-]+)*header(?:[_-]+{_FORM_W
 
 
 class Block(NamedTuple):
-    """A run of text: the containers around it, whether they are outside the main text, in an article, and the section's number."""
+    """A run of text: a hash of the containers around it, whether they are outside the main text, in an article, and the section's number."""
 
-    place: tuple[str, ...]
+    place: int
     text: str
     outside: bool
     in_article: bool
     section: int
 
 
-def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
-    """The text blocks of a page and the places of the containers that it opens, in page order."""
+def parse(page: str | None) -> tuple[list[Block], list[int]]:
+    """The text blocks of a page and the places of the containers that it opens, in page order.
+
+    Time and memory grow with the page's length, however deep its containers are nested.
+    """
     page = page or ""
     blocks: list[Block] = []
-    opened: list[tuple[str, ...]] = []
-    stack: list[tuple[str, str, bool, bool, int]] = []  # tag, name, outside, in an article, section
+    opened: list[int] = []
+    stack: list[tuple[str, int, bool, bool, int]] = []  # tag, place, outside, in an article, section
+    open_tags: Counter = Counter()
     text: list[str] = []
 
     def close_block() -> None:
@@ -87,7 +93,7 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
             # character references are decoded first, so a reference to a space counts as one
             words = " ".join(html.unescape("".join(text)).split())
             if words:
-                blocks.append(Block(tuple(e[1] for e in stack), words, *(stack[-1][2:] if stack else (False, False, -1))))
+                blocks.append(Block(*(stack[-1][1:2] if stack else (0,)), words, *(stack[-1][2:] if stack else (False, False, -1))))
             text.clear()
 
     at = 0
@@ -101,17 +107,20 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[4])) if match[4] and not match[2] else ""
         if tag == "br":
             text.append(" ")
-        if tag in _INLINE and not (names and _OUTSIDE_NAME.search(names)) and not (match[2] and any(e[0] == tag for e in stack)):
-            continue
+        if tag in _INLINE and not (match[2] and open_tags[tag]):
+            # a named link that stands alone may be a share button, but one inside a sentence is part of it
+            if not (names and _OUTSIDE_NAME.search(names)) or any(map(str.strip, text)):
+                continue
         close_block()
         if match[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            while open_tags[tag]:
+                last = stack.pop()[0]
+                open_tags[last] -= 1
+                if last == tag:
                     break
             continue
         if stack and stack[-1][0] == "p":
-            stack.pop()
+            open_tags[stack.pop()[0]] -= 1
         if tag in _VOID or tag not in _CONTAINERS and not names:
             continue
         outside, in_article, section = stack[-1][2:] if stack else (False, False, -1)
@@ -122,14 +131,16 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, ...]]]:
             outside = outside or not in_article and (tag == "header" or bool(_HEADER_NAME.search(names)))
         if tag in _SECTIONS or names and tag not in _WITHIN:
             section = len(opened)
-        stack.append((tag, f"{tag}.{names}" if names else tag, outside, in_article or tag in ("article", "main"), section))
-        opened.append(tuple(e[1] for e in stack))
+        place = hash((stack[-1][1] if stack else 0, tag, names))
+        stack.append((tag, place, outside, in_article or tag in ("article", "main"), section))
+        open_tags[tag] += 1
+        opened.append(place)
     text.append(page[at:])
     close_block()
     return blocks, opened
 
 
-def deduce_template(pages: list[tuple[list[Block], list[tuple[str, ...]]]]) -> set[tuple]:
+def deduce_template(pages: list[tuple[list[Block], list[int]]]) -> set[tuple]:
     """The tokens that make up the template shared by parsed pages of one host."""
     if len(pages) < 3:
         return set()
@@ -187,8 +198,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     least = (counts.agg(F.sum("count")).first()[0] or 0) * LARGE_SHARE
     parts = F.ceil(F.least(F.col("count") / GROUP_PAGES, F.col("count") / F.lit(max(least, 1e-9)))).alias("parts")
     large = counts.filter(F.col("count") >= least).select("host", parts)
-    page_hash = F.xxhash64("page_id", "url", F.length("html"))
-    dealt = page.join(F.broadcast(large), "host", "left").withColumn("part", F.coalesce(F.pmod(page_hash, "parts"), F.lit(0)))
+    # groups are made in the order of this hash, so they depend neither on the order of rows nor on retries
+    hashed = page.withColumn("page_hash", F.xxhash64("page_id", "url", "html"))
+    dealt = hashed.join(F.broadcast(large), "host", "left").withColumn("part", F.coalesce(F.pmod("page_hash", "parts"), F.lit(0)))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
@@ -197,9 +209,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
     return (
-        dealt.select("host", "part", "page_id", "url", "html")
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part")
+        dealt.repartition("host", "part")
+        .sortWithinPartitions("host", "part", "page_hash")
+        .select("host", "part", "page_id", "url", "html")
         .mapInArrow(texts, "page_id long, url string, text string")
     )
 

@@ -8,8 +8,10 @@ are replaced by keyed hashes of the same length and make.
 
 What is recognised, and how it is validated:
 
-* card numbers: 13 to 19 digits, also in groups, whose check digit is right; the first digit stays
-* phone numbers: with ``+`` and country code (which stays), or as ``(ddd) ddd-dddd``
+* card numbers: 13 to 19 digits, also in groups of four or 4-6-5, whose check digit is right; the first digit stays
+* bank account numbers (IBAN) whose check digits are right; country, letters and grouping stay
+* phone numbers: with ``+`` and country code (which stays), as ``(ddd) ddd-dddd``, or ``ddd-ddd-dddd`` also
+  with full stops, where area and exchange start with 2 to 9 (those first digits stay)
 * social security numbers ``ddd-dd-dddd`` with an issued area number
 * IPv4 addresses with four numbers up to 255
 * dates ``yyyy-mm-dd`` and day first with ``/``, ``.`` or ``-``, from 1900 to 2105, that exist
@@ -27,13 +29,18 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 MAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-TOKEN = r"(?i:\b(?:token|secret|password|passwd|api_?key|access_?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?[0-9a-f]{16,128}(?![0-9a-z]))"
+TOKEN = r"(?i:\b(?:token|secret|password|passwd|api_?key|access_?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?[0-9a-f]{16,}(?![0-9a-z]))"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([/.-])\d{1,2}\1\d{4})(?![\d]|[/.-]\d)"
 SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d]|-\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}|\(\d{3}\) ?\d{3}-\d{4})(?!\d)"
-CARD = r"(?<![\d.-])\d(?:\d{12,18}|\d{3}(?:[ -]\d{4}){3})(?![\d]|[.-]\d)"
-ANY = "|".join(x.replace(r"\1", r"\k<mark>").replace("([/.-])", "(?<mark>[/.-])") for x in (MAIL, TOKEN, ADDRESS, DATE, SECURITY, PHONE, CARD))
+PLAIN_PHONE = r"(?<![\d+.-])(?:[2-9]\d{2}-[2-9]\d{2}-\d{4}|[2-9]\d{2}\.[2-9]\d{2}\.\d{4})(?![\d]|[.-]\d)"
+ACCOUNT = (
+    r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}"
+    r"|(?: [0-9A-Z]{4})(?: (?=[A-Z]*\d)[0-9A-Z]{4}){1,6}(?: (?=[A-Z]*\d)[0-9A-Z]{1,3})?)(?![0-9A-Za-z])"
+)
+CARD = r"(?<!\d)(?<!\d[.-])\d(?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3} \d{6} \d{5}|\d{3}-\d{6}-\d{5})(?![\d]|[.-]\d)"
+ANY = "|".join(x.replace(r"\1", r"\k<mark>").replace("([/.-])", "(?<mark>[/.-])") for x in (MAIL, TOKEN, ADDRESS, DATE, SECURITY, PHONE, PLAIN_PHONE, ACCOUNT, CARD))
 
 #: Days from 1900-01-01 to 2105-12-31: 264 x 285, the two halves of the dates' network.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (264, 285)
@@ -63,11 +70,11 @@ def permute_digits(digits: Column, key: str, label: str) -> Column:
     size = F.length(digits)
     left = F.floor(size / 2).cast("int")
     right = size - left
-    power = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("decimal(19,0)").cast("long")
+    power = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("decimal(19,0)").cast("long")
     halves = permute(
         F.substring(digits, F.lit(1), left), F.substring(digits, left + 1, right), power(left), power(right), key,
         F.concat(F.lit(label), size.cast("string")),
-    )
+    )
     joined = F.concat(F.lpad(halves["a"].cast("string"), left, "0"), F.lpad(halves["b"].cast("string"), right, "0"))
     return F.when(size < 2, digits).otherwise(joined)
 
@@ -78,7 +85,7 @@ def _digits(value: Column) -> Column:
 
 def _refill(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced, in order, by ``digits``."""
-    fill = lambda c, k: F.when(
+    fill = lambda c, k: F.when(
         c.between("0", "9"), F.substring(digits, F.length(_digits(F.substring(value, F.lit(1), k + 1))), F.lit(1))
     ).otherwise(c)
     return F.array_join(F.transform(F.split(value, ""), fill), "")
@@ -87,7 +94,7 @@ def _refill(value: Column, digits: Column) -> Column:
 def _check_sum(digits: Column) -> Column:
     """Luhn sum of a digit string: every second digit from the right, the last excepted, counts double."""
     numbers = F.transform(F.split(F.reverse(digits), ""), lambda d, k: F.when(k % 2 == 0, d.cast("int")).otherwise(
-        2 * d.cast("int") - F.when(d.cast("int") > 4, 9).otherwise(0)))
+        2 * d.cast("int") - F.when(d.cast("int") > 4, 9).otherwise(0)))
     return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
 
 
@@ -104,6 +111,28 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(country, _refill(number, permute_digits(_digits(number), key, "phone")))
 
 
+def _plain_phone(value: Column, key: str) -> Column:
+    digits = _digits(value)
+    rest = permute_digits(F.concat(F.substring(digits, 2, 2), F.substring(digits, 5, 6)), key, "plain phone")
+    # area and exchange numbers start with 2 to 9, so those digits stay
+    return _refill(value, F.concat(F.substring(digits, 1, 1), F.substring(rest, 1, 2), F.substring(digits, 4, 1), F.substring(rest, 3, 6)))
+
+
+def _remainder(characters: Column) -> Column:
+    """An account number's remainder by 97, letters counting as 10 to 35."""
+    number = lambda rest, c: F.when(c.between("0", "9"), rest * 10 + c.try_cast("int")).otherwise(rest * 100 + F.ascii(c) - 55)
+    return F.aggregate(F.split(characters, ""), F.lit(0), lambda rest, c: number(rest, c) % 97)
+
+
+def _account(value: Column, key: str) -> Column:
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, own = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+    new = _refill(own, permute_digits(_digits(own), key, "account"))
+    check = F.lpad((98 - _remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+    valid = _remainder(F.concat(own, F.substring(plain, 1, 4))) == 1
+    return F.when(valid, _refill(value, F.concat(check, _digits(new)))).otherwise(value)
+
+
 def _security(value: Column, key: str) -> Column:
     issued = ~value.rlike("^(?:000|666|9)") & ~value.rlike("-00-|-0000$")
     # the area number stays, so the result is an issued number too
@@ -141,15 +170,17 @@ def _mail(value: Column, key: str) -> Column:
 
 def _token(value: Column, key: str) -> Column:
     secret = F.regexp_extract(value, "[0-9A-Fa-f]{16,}$", 0)
-    digest = F.sha2(F.concat_ws(":", F.lit(key), F.lit("token"), F.lower(secret)), 512)
-    new = F.substring(digest, F.lit(1), F.length(secret))
+    # one hash gives 128 digits; longer secrets take further ones, numbered from 1
+    blocks = F.sequence(F.lit(0), F.floor(F.length(secret) / 128).cast("int"))
+    digest = F.transform(blocks, lambda k: F.sha2(F.concat_ws(":", F.lit(key), F.lit("token"), F.when(k > 0, k.cast("string")), F.lower(secret)), 512))
+    new = F.substring(F.array_join(digest, ""), F.lit(1), F.length(secret))
     upper = secret == F.upper(secret)
     return F.concat(F.substring(value, F.lit(1), F.length(value) - F.length(secret)), F.when(upper, F.upper(new)).otherwise(new))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one recognised value; values that fail validation stay as they are."""
-    kinds = {MAIL: _mail, TOKEN: _token, ADDRESS: _address, DATE: _date, SECURITY: _security, PHONE: _phone}
+    kinds = {MAIL: _mail, TOKEN: _token, ADDRESS: _address, DATE: _date, SECURITY: _security, PHONE: _phone, PLAIN_PHONE: _plain_phone, ACCOUNT: _account}
     result = _card(value, key)
     for pattern, replace in reversed(kinds.items()):
         result = F.when(value.rlike(f"^(?:{pattern})$"), replace(value, key)).otherwise(result)
@@ -164,10 +195,13 @@ def pseudonymise(text: Column, key: str) -> Column:
     between = F.split(text, ANY, -1)
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
     joined = F.array_join(F.flatten(F.transform(F.arrays_zip(between.alias("gap"), found.alias("new")),
-        lambda pair: F.array(pair["gap"], F.coalesce(pair["new"], F.lit(""))))), "")
+        lambda pair: F.array(pair["gap"], F.coalesce(pair["new"], F.lit(""))))), "")
     return F.when(text.rlike(r"\d|@"), joined).otherwise(text)
 
 
 def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with personal data in the text column replaced; rows and other columns stay as they are."""
+    """``docs`` with personal data in the text column replaced; rows and other columns stay as they are.
+
+    Null and empty texts stay, texts of any length are read whole, and an empty table stays empty.
+    """
     return docs.withColumn(text_column, pseudonymise(F.col(text_column).cast("string"), key))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.tables import smallest_hashes
+
 WIDTH, STRIDE, FILTERS = 8, 2, 8
 #: Positions of half a chunk, and how far back repetition is looked for, in bytes.
 HALF, REACH = 128, 40
@@ -61,7 +63,9 @@ class QualityModel:
         best, carried = np.zeros(FILTERS, np.float32), None
         size = STEP * HALF * STRIDE
         for first in range(0, max(1, len(data)), size):
-            responses = self.respond(data[first : first + size])[0]
+            # bytes before and after a step let its filters see over the border
+            before, positions = min(first, REACH), -(-min(size, len(data) - first) // STRIDE)
+            responses = self.respond(data[first - before : first + size + WIDTH])[0][before // STRIDE :][:positions]
             sums, counts = _halves(responses)
             if carried is not None:
                 sums, counts = np.vstack([carried[0], sums]), np.append(carried[1], counts)
@@ -95,7 +99,7 @@ def fit(texts: list[bytes | None], good: list[int], epochs: int = 8, rate: float
     model = QualityModel(
         draw.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), draw.normal(0, 0.5, FILTERS).astype(np.float32),
         np.full(FILTERS, 0.1, np.float32), draw.normal(0, 0.5, FILTERS).astype(np.float32), np.zeros(1, np.float32),
-    )
+    )
     if len(set(good)) < 2:  # nothing to tell apart: every text gets the same score
         model.weights[:], model.bias[:] = 0, 4 if not good or good[0] else -4
         return model
@@ -141,13 +145,13 @@ def _add_slopes(model: QualityModel, data: np.ndarray, good: int, slopes: list[n
 def fit_on(
     docs: DataFrame, labels: DataFrame, rows: int = 1500, max_chars: int = 100_000,
     id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
-) -> QualityModel:
+) -> QualityModel:
     """Fit on a bounded sample of labelled documents: those with the ``rows`` smallest id hashes.
 
     Rows without an id, label or text, and texts of over ``max_chars`` characters, teach nothing.
     """
     known = labels.filter(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-    chosen = known.select(id_column, F.col(label_column).cast("int").alias("label")).orderBy(F.xxhash64(id_column), "label").limit(rows)
+    chosen = smallest_hashes(known.select(id_column, F.col(label_column).cast("int").alias("label")), F.col(id_column), rows)
     text = F.col(text_column).cast("string")
     sample = (
         docs.filter(F.length(text) <= max_chars)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.tables import smallest_hashes
+
 SYMBOLS = b"#*$%&|<>"
 RESULT = (
     "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,"
@@ -118,10 +120,14 @@ def order_rules(texts: list[bytes | None], rules: tuple[Rule, ...] = RULES) -> t
 
 
 def sample_texts(docs: DataFrame, text_column: str = "text", rows: int = 300, chars: int = 20_000) -> list[bytes | None]:
-    """Texts to measure the rules on: those with the smallest hashes, each cut to ``chars``."""
-    text = F.col(text_column).cast("string")
-    smallest = docs.select(F.xxhash64(text).alias("hash"), F.substring(text, 1, chars).cast("binary").alias("start"))
-    return [row[1] and bytes(row[1]) for row in smallest.orderBy("hash").limit(rows).collect()]
+    """Texts to measure the rules on, chosen by their hashes and each cut to ``chars``.
+
+    The hashes are chosen first, so only the chosen texts leave their tasks. Copies count once.
+    """
+    hashed = docs.select(F.xxhash64(F.col(text_column).cast("string")).alias("hash"), F.col(text_column).cast("string").alias("text"))
+    chosen = [row.hash for row in smallest_hashes(hashed.select("hash").distinct(), F.col("hash"), rows).collect()]
+    starts = hashed.filter(F.col("hash").isin(chosen)).groupBy("hash").agg(F.first(F.substring("text", 1, chars).cast("binary")).alias("start"))
+    return [row.start and bytes(row.start) for row in starts.orderBy("hash").collect()]
 
 
 def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:

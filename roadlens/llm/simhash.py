@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.components import connected_components
-from roadlens.llm.tables import stored
+from roadlens.llm.tables import stored, unused_name
 
 BITS = 64
 #: Shingles whose bits are counted at a time, which bounds the memory for a very long text.
@@ -121,7 +121,18 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents that stand for their group: those with its smallest id, columns unchanged."""
-    groups = near_duplicates(docs, shingle_words, distance, id_column, text_column)
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(copies, id_column, "left_anti").select(docs.columns)
+    """Exactly one row of every near-duplicate group, columns unchanged: that with the smallest id.
+
+    Rows are judged by their text, so repeated rows leave one, and rows that share an id but not
+    a text are all kept. A row with a null id stays only where its group has no other. Among
+    rows with the smallest id the first in the stored order stays.
+    """
+    row, mark = unused_name(docs, "row"), unused_name(docs, "fingerprint")
+    # row numbers are only fixed once they are stored
+    numbered = stored(docs.withColumn(mark, fingerprint(F.col(text_column), shingle_words)).withColumn(row, F.monotonically_increasing_id()), "numbered")
+    best = F.min(F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(row).alias("row"))).alias("best")
+    nodes = stored(numbered.groupBy(F.col(mark).alias("fingerprint")).agg(best), "fingerprint-rows").select("fingerprint", "best", F.col("best.row").alias("node"))
+    groups = connected_components(fingerprint_links(nodes.select("fingerprint", "node"), distance))
+    component = F.coalesce("component", "node").alias("component")
+    kept = nodes.join(groups, "node", "left").groupBy(component).agg(F.min("best").alias("best")).select(F.col("best.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roadlens.session import fresh_path
 
@@ -24,3 +25,19 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def smallest_hashes(df: DataFrame, value: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows with the smallest 64-bit hashes of ``value``, in that order; equal ones by their columns.
+
+    Rows are first held against a bound that a few times as many should pass, so that no task
+    and not the driver gets rows from every partition. Where copies leave too few, the bound rises.
+    """
+    hashed = F.xxhash64(value)
+    share = 4 * rows / max(df.count(), 1)
+    while share < 1:
+        low = df.filter(hashed < int(-(2**63) + share * 2**64))
+        if low.count() >= rows:
+            return low.orderBy(hashed, *df.columns).limit(rows)
+        share *= 8
+    return df.orderBy(hashed, *df.columns).limit(rows)

@@ -69,7 +69,7 @@ def pack_blocks(ids: np.ndarray) -> bytes:
             np.array([len(ids), blocks], "<u4").tobytes(), head.astype("<u4").tobytes(), width.astype(np.uint8).tobytes(),
             packed.tobytes(), rest[block, place].astype("<u4").tobytes(), place.astype(np.uint8).tobytes(),
         ]
-    )
+    )
 
 
 def unpack_blocks(payload: bytes, first: int = 0, count: int | None = None) -> np.ndarray:
@@ -124,7 +124,7 @@ def write_tokens(
             row = {
                 "shard": shard, "shard_start": shard_start, "doc_ids": doc_ids, "doc_tokens": [len(x) for x in held],
                 "n_ids": len(ids), "payload": pack_blocks(ids),
-            }
+            }
             return pa.RecordBatch.from_pylist([row], schema)
 
         size = 0

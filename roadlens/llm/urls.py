@@ -14,17 +14,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.tables import smallest_hashes
+
 #: Words that mark a host as unwanted when one stands between its dots and hyphens. They give
 #: the training labels where nobody has labelled addresses by hand.
 UNWANTED_WORDS = (
     "ads", "adult", "bet", "bets", "betting", "casino", "gambling", "malware", "pharma", "phishing", "pills", "poker",
     "porn", "scam", "sex", "spam", "tracker", "viagra", "warez", "xxx",
-)
+)
 
 FEATURES = (
     "url_chars", "host_chars", "labels", "longest_label", "hyphens", "host_digits", "path_chars", "depth", "digit_ratio",
     "entropy", "parameters", "suffix_bad_share",
-)
+)
 
 
 def url_host(url: Column) -> Column:
@@ -61,7 +63,7 @@ def _with_features(urls: DataFrame) -> DataFrame:
     """``urls`` (columns url, host, path and suffix_bad_share) with the other lexical features."""
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     chars = F.greatest(F.length(url), F.lit(1))
-    share = lambda c: (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / chars
+    share = lambda c: (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / chars
     letters = F.array_distinct(F.split(url, ""))
     return urls.withColumns(
         {
@@ -106,7 +108,7 @@ def fit(labelled: DataFrame, rows: int = 20_000, trees: int = 20, depth: int = 4
     ``labelled`` has the columns url, host, path and bad (boolean). Where only one label
     occurs there is nothing to learn, and every address gets that label's probability.
     """
-    sample = labelled.filter("bad IS NOT NULL").distinct().orderBy(F.xxhash64("url"), "url").limit(rows)
+    sample = smallest_hashes(labelled.filter("bad IS NOT NULL").distinct(), F.col("url"), rows)
     sample = sample.withColumn("suffix", _suffix(F.col("host"))).withColumn("label", F.col("bad").cast("double")).persist()
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
     # ten addresses' worth of the usual share keep rare endings from giving their label away

@@ -86,6 +86,16 @@ def test_odd_documents_are_grouped_like_others(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_every_group_stays(spark):
+    # made up: copies under one id, two texts under one id, copies without an id
+    other = "An entirely different text about ships, harbours and the weather of the northern coast in winter."
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (2, other), (None, PROSE), (None, "alone"), (None, "alone"), (5, other), (5, "five")]
+    kept = simhash.without_near_duplicates(documents(spark, rows).repartition(3))
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        str(spark_row) for spark_row in documents(spark, [(1, PROSE), (2, other), (None, "alone"), (5, "five")]).select("doc_id", "text").collect()
+    )
+
+
 def test_odd_distances_are_refused(spark):
     with pytest.raises(ValueError, match="even"):
         simhash.fingerprint_links(spark.createDataFrame([(1, 1)], "fingerprint long, node long"), 3)
@@ -101,7 +111,7 @@ ITEMS = [(1, PROSE), (2, "Short item, six words in all."), (10, PROSE), (4, None
 
 
 def plain_hits(text, items, window=10):
-    split = lambda t: "".join(c.lower() if c.isascii() and c.isalnum() or ord(c) > 127 else " " for c in t or "").split(" ")  # noqa
+    split = lambda t: "".join(c.lower() if c.isascii() and c.isalnum() or ord(c) > 127 else " " for c in t or "").split(" ")
     words = [w for w in split(text) if w]
     hits, found = set(), set()
     for item, own in items:

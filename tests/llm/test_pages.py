@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from roadlens.llm import page_text, urls
 
 ARTICLE = "<h1>Title {0}</h1><p><b>First {0} &amp; <i>more</i>.<br><p>Second\n  part&nbsp;{0} a&lt;b</p><ul><li>One<li>Two</ul>"
@@ -54,6 +56,30 @@ def test_broken_pages():
     assert page_text.extract([None, "", "<p", "text &am", "<article><p>cut of", "<!-- x", "<a title='>'>b</a>"]) == ["", "", "", "text &am", "cut of", "", "b"]
 
 
+def test_open_and_self_closing_elements_lose_nothing():
+    assert page_text.extract(["<body><svg/><p>Story</p></body>"]) == ["Story"]
+    assert page_text.extract(["<body><p>One</p><button>Buy<p>Two</p></body>"])[0].endswith("Two")
+    assert page_text.extract(["<body><button>Buy <b>now</b></button><p>Two</p></body>"]) == ["Two"]
+    assert page_text.extract(["<p>See <a class=social href=x>our group</a> for more.</p>"]) == ["See our group for more."]
+
+
+def test_deep_nesting_takes_linear_time():
+    depth = 50_000
+    began = time.perf_counter()
+    assert page_text.extract(["<div>" * depth + "Story" + "</div></b>" * depth]) == ["Story"]
+    assert time.perf_counter() - began < 10
+
+
+def test_texts_do_not_depend_on_the_order_of_rows(spark):
+    page = "<body><div>{1}</div><div class=x><p>Story {0}</p></div></body>"
+    rows = [(k, "https://a.example/x", page.format(k, "Seen often" if k % 3 else "Seen less")) for k in range(1500)]
+    texts = [
+        dict(page_text.main_text(spark.createDataFrame(order, "page_id long, url string, html string")).select("page_id", "text").collect())
+        for order in (rows, rows[::-1])
+    ]
+    assert texts[0] == texts[1] and len(texts[0]) == 1500
+
+
 def test_every_page_of_a_large_host_keeps_its_text(spark):
     rows = [(k, "http://a.example/x" if k % 3 else f"https://{k}.example", PAGE.format(k), 1) for k in range(200)]
     rows += [(None, None, None, 1), (7, "no address", "plain", 1)] * 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
@@ -22,9 +23,17 @@ VALUES = {
     "123-45-6789": r"123-\d{2}-\d{4}",
     "é.x@mail.example.com!": r"é?\.?\w+@mail\.example\.com!",
     'token = "04dbebab91ab85687d33eeaa"': r'token = "[0-9a-f]{24}"',
+    "secret=" + "0a" * 90: r"secret=[0-9a-f]{128}[0-9a-f]{52}",
+    "no.4111111111111111": r"no\.4\d{15}",
+    "3782 822463 10005": r"3\d{3} \d{6} \d{5}",
+    "3782-822463-10005": r"3\d{3}-\d{6}-\d{5}",
+    "415-555-0123": r"4\d{2}-5\d{2}-\d{4}",
+    "or 415.555.0123.": r"or 4\d{2}\.5\d{2}\.\d{4}\.",
+    "to GB82WEST12345698765432": r"to GB\d{2}WEST\d{14}",
+    "DE89 3704 0044 0532 0130 00 PLEASE": r"DE\d{2} \d{4} \d{4} \d{4} \d{4} \d{2} PLEASE",
 }
 #: Made up: looks like personal data, but isn't valid.
-UNTOUCHED = ["4111111111111112", "300.1.1.1", "31/02/1999", "000-12-3456", "version 1.2.3", "a @ b", "12345", "2024-13-01"]
+UNTOUCHED = ["4111111111111112", "300.1.1.1", "31/02/1999", "000-12-3456", "version 1.2.3", "a @ b", "12345", "2024-13-01", "GB82WEST12345698765433", "115-555-0123", "3782 822463 10006"]
 
 
 def replaced(spark, texts, key="secret"):
@@ -46,6 +55,30 @@ def test_values_change_within_their_format(spark):
     assert replaced(spark, VALUES) == found != replaced(spark, VALUES, "another")
 
 
+def plain_permutation(digits, key, label):
+    """The same Feistel network in plain Python."""
+    left = len(digits) // 2
+    sizes, halves = (10**left, 10 ** (len(digits) - left)), [int(digits[:left]), int(digits[left:])]
+    for number in range(pseudonyms.ROUNDS):
+        own, other = number % 2, 1 - number % 2
+        digest = hashlib.sha256(f"{key}:{label}{len(digits)}:{number}:{halves[other]}".encode()).hexdigest()
+        halves[own] = (halves[own] + int(digest[:15], 16)) % sizes[own]
+    return f"{halves[0]:0{left}}{halves[1]:0{len(digits) - left}}"
+
+
+def plain_remainder(account):
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def test_numbers_equal_a_plain_version(spark):
+    card, phone, account = replaced(spark, ["4111111111111111", "415-555-0123", "GB82WEST12345698765432"])
+    middle = plain_permutation("11111111111111", "secret", "card")
+    assert card[:15] == "4" + middle and luhn(card)
+    rest = plain_permutation("15550123"[:2] + "550123", "secret", "plain phone")
+    assert phone == f"4{rest[:2]}-5{rest[2:4]}-{rest[4:]}"
+    assert account[4:] == "WEST" + plain_permutation("12345698765432", "secret", "account") and plain_remainder(account) == 1
+
+
 def test_invalid_values_and_other_text_stay(spark):
     texts = [*UNTOUCHED, *(text for _, text in TEXTS)]
     assert replaced(spark, texts) == texts
@@ -139,7 +172,7 @@ HEADERS = [
     ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
     ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
     ("This work is licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
-]
+]
 
 
 def test_usual_file_headers_are_found(spark):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import TEXTS, documents
 
-from roadlens.llm import quality_model, quality_rules
+from roadlens.llm import quality_model, quality_rules, tables
 
 
 def made_up_texts(seed, n):
@@ -41,7 +41,7 @@ def test_long_texts_are_scored_whole_and_in_steps(model, monkeypatch):
     data = np.frombuffer(" ".join(t for t, good in made_up_texts(3, 60) if good).encode(), np.uint8)
     whole = model.pool(data)
     monkeypatch.setattr(quality_model, "STEP", 5)
-    assert np.allclose(model.pool(data), whole, atol=0.02)  # only filters over a step's border see less
+    assert np.allclose(model.pool(data), whole, atol=1e-6)
     junk = np.concatenate([data, np.frombuffer(b"*** " * 1000, np.uint8)])
     assert not np.allclose(model.pool(junk), whole, atol=0.02)
 
@@ -83,3 +83,12 @@ def test_order_changes_the_cost_but_not_the_verdict(spark):
     rejects = [any(rule(quality_rules.Text(t)) for rule in ordered) for t in texts]
     assert rejects == [any(rule(quality_rules.Text(t)) for rule in reversed(ordered)) for t in texts]
     assert quality_rules.order_rules([]) and quality_rules.sample_texts(documents(spark).limit(0)) == []
+
+
+def test_sample_holds_each_text_once_and_ignores_partitions(spark):
+    docs = spark.range(3000).selectExpr("concat('text ', id % 1000) AS text", "id")
+    sample = quality_rules.sample_texts(docs, rows=20)
+    assert len(set(sample)) == 20 and sample == quality_rules.sample_texts(docs.repartition(7), rows=20)
+    assert quality_rules.sample_texts(docs.limit(0)) == []
+    same = docs.selectExpr("'copy' AS text", "id")
+    assert tables.smallest_hashes(same, same.text, 50).count() == 50
