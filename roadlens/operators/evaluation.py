@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import ratio
+from roadlens.operators.ranking import running_totals
 
 
 def _c(x: str | Column) -> Column:
@@ -147,3 +148,28 @@ def report_columns(report: DataFrame, legacy_accuracy: bool, test_rows: bool) ->
     if test_rows:
         cols.append("test_rows")
     return report.orderBy("model_order").select(*cols)
+
+
+def precision_recall_curve(scored: DataFrame, label: str = "label", margin: str = "margin") -> DataFrame:
+    """Confusion counts, recall, precision and area for every distinct margin as the threshold.
+
+    Rows with at least the threshold's margin count as predicted 1, so rows with equal margins
+    fall on the same side. ``area`` is the area under the curve from the highest threshold down
+    to this one. Rows with a null label or margin are left out; recall and area are null without
+    positive rows. Equal margins are counted before the sort, and the running counts are
+    distributed over sorted partitions.
+    """
+    known = scored.filter(F.col(label).isNotNull() & F.col(margin).isNotNull())
+    counts = known.groupBy(F.col(margin).alias("threshold")).agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
+    )
+    positives, negatives = known.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
+    downwards = [F.desc("threshold")]
+    summed = running_totals(counts, downwards, {"positives": "tp", "negatives": "fp"})
+    gain = ratio("tp", F.col("tp") + F.col("fp")) * ratio("positives", F.lit(positives))
+    area = running_totals(summed.withColumn("gain", F.coalesce(gain, F.lit(0.0))), downwards, {"gain": "area"})
+    return area.select(
+        "threshold", "tp", "fp", (F.lit(negatives) - F.col("fp")).alias("tn"), (F.lit(positives) - F.col("tp")).alias("fn"),
+        ratio("tp", F.lit(positives)).alias("recall"), ratio("tp", F.col("tp") + F.col("fp")).alias("precision"),
+        F.when(F.lit(positives > 0), F.col("area")).alias("area"),
+    )

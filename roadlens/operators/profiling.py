@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
@@ -79,6 +79,34 @@ def describe_columns(df: DataFrame, columns: Sequence[str], minus_one: bool = Tr
     return out if minus_one else out.drop("minus_one")
 
 
+def column_statistics(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """Statistics of each column per group of ``by`` that can be merged later: see :func:`merged_profile`.
+
+    ``spread`` is the sum of squared distances from the mean.
+    """
+    x = F.col("x")
+    stats = long_values(df, columns, by).filter(F.col(by).isNotNull()).groupBy(by, "position").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), (F.var_pop(x) * F.count(x)).alias("spread"), F.min(x).alias("min"), F.max(x).alias("max")
+    )
+    return stats.select(by, _name_of(columns).alias("feature"), "count", "mean", "spread", "min", "max")
+
+
+def merged_profile(statistics: DataFrame, by: str, everything: str = "all") -> DataFrame:
+    """Count, mean, sample standard deviation, min and max per group and feature, and over all groups.
+
+    Works on stored :func:`column_statistics` alone; the rows behind them aren't needed.
+    """
+    feature = Window.partitionBy("feature")
+    mean = F.sum(F.col("count") * F.col("mean")).over(feature) / F.nullif(F.sum("count").over(feature), F.lit(0))
+    total = statistics.withColumn("whole_mean", mean).groupBy("feature").agg(
+        F.sum("count").alias("count"), F.first("whole_mean").alias("mean"),
+        F.sum(F.col("spread") + F.col("count") * (F.col("mean") - F.col("whole_mean")) ** 2).alias("spread"), F.min("min").alias("min"), F.max("max").alias("max"),
+    )
+    both = statistics.unionByName(total.withColumn(by, F.lit(everything)))
+    deviation = F.when(F.col("count") > 1, F.sqrt(F.col("spread") / (F.col("count") - 1))).alias("stddev")
+    return both.select(by, "feature", "count", "mean", deviation, "min", "max")
+
+
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of one column, as one row."""
     x = F.col(column).cast("double")

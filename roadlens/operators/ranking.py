@@ -7,7 +7,7 @@ adds the sizes of the partitions before it, so the work stays spread across the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,26 @@ def global_index(df: DataFrame, order_by: Sequence[str | Column], name: str) ->
     )
 
 
+def running_totals(df: DataFrame, order_by: Sequence[str | Column], totals: Mapping[str, str]) -> DataFrame:
+    """Add sums of columns over each row and all rows before it in ``order_by`` order.
+
+    ``totals`` maps a column without nulls to the name of its running total. Like
+    :func:`global_index`, this sums inside sorted partitions and adds what the partitions before
+    hold, so no task sees all rows. ``order_by`` should be a total order.
+    """
+    shared_root(df.sparkSession)
+    tagged = (
+        df.orderBy(*order_by).withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    )
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = tagged.groupBy("__pid").agg(*(F.sum(c).alias(f"__{name}") for c, name in totals.items()))
+    offsets = sums.select("__pid", *(F.coalesce(F.sum(f"__{name}").over(before), F.lit(0)).alias(f"__{name}") for name in totals.values()))
+    inside = Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.join(F.broadcast(offsets), "__pid")
+    own = [(F.sum(c).over(inside) + F.col(f"__{name}")).alias(name) for c, name in totals.items()]
+    return summed.select(*df.columns, *own)
+
+
 def top_k(df: DataFrame, k: int, order_by: Sequence[str | Column], rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order_by`` order, with ``rank`` 1..k.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import keyed_uniform
+from roadlens.operators.ranking import global_index
 
 
 def _threshold(by: str, fractions: Mapping[int, float]) -> Column:
@@ -81,3 +82,40 @@ def keyed_split(
     """
     u = keyed_uniform(purpose, seed, *key)
     return df.withColumn(part, F.when(u < F.lit(train_ratio), F.lit("train")).otherwise(F.lit("test")))
+
+
+def equal_classes(df: DataFrame, by: str, order_by: Sequence[str], uniform: str, steps: int = 1 << 16) -> DataFrame:
+    """As many rows of every class in ``by`` as the rarest has: those with the smallest ``uniform``.
+
+    ``uniform`` is a column of numbers in [0, 1); equal ones are ordered by ``order_by``. A class
+    of exact size needs a cut at one row, but not a sort of all rows: rows are counted in
+    ``steps`` ranges of the uniform, and only the range that holds a class's cut is sorted, by
+    all tasks together. Rows with a null class are left out; with fewer than two classes nothing is kept.
+    """
+    step = F.floor(F.col(uniform) * steps).cast("int")
+    stepped = df.filter(F.col(by).isNotNull()).withColumn("__step", step)
+    counts: dict = {}
+    for value, number, rows in stepped.groupBy(by, "__step").count().collect():
+        counts.setdefault(value, {})[number] = rows
+    if len(counts) < 2:
+        return df.limit(0)
+    size = min(sum(own.values()) for own in counts.values())
+    whole, cut, starts = F.lit(False), F.lit(False), {}
+    for value, own in counts.items():
+        kept = 0
+        for number in sorted(own):
+            if kept + own[number] > size:
+                cut |= (F.col(by) == value) & (F.col("__step") == number)
+                starts[value] = size - kept
+                break
+            kept += own[number]
+        last = number if value in starts else steps
+        whole |= (F.col(by) == value) & (F.col("__step") < last)
+    sure = stepped.filter(whole)
+    if not starts:
+        return sure.drop("__step")
+    ranked = global_index(stepped.filter(cut), [by, uniform, *order_by], "__place")
+    first = ranked.groupBy(by).agg(F.min("__place").alias("__first"))
+    room = F.create_map(*(F.lit(x) for pair in starts.items() for x in pair))[F.col(by)]
+    edge = ranked.join(F.broadcast(first), by).filter(F.col("__place") - F.col("__first") < room)
+    return sure.unionByName(edge.select(stepped.columns)).drop("__step")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import models as ml
-from roadlens.operators.evaluation import compare_scored_tables, report_columns
+from roadlens.operators.evaluation import compare_scored_tables, precision_recall_curve, report_columns
 from roadlens.operators.features import (
     assemble_features,
     feature_array,
@@ -125,6 +125,11 @@ def linear_svm_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return svm_predictions(spark, data_dir)[1]
 
 
+def svm_precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the linear SVM on E at every possible threshold."""
+    return precision_recall_curve(linear_svm_severity(spark, data_dir))
+
+
 def _require_non_negative(df: DataFrame, columns) -> DataFrame:
     """Fail the job, lazily and inside the scan, when any listed feature is negative."""
     negative = None

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.functions import binary_label, keyed_uniform
 from roadlens.operators.cleaning import drop_incomplete, with_null_report
 from roadlens.operators.joining import HOT_KEY_ROWS, join_on_key
-from roadlens.operators.sampling import keyed_sample, keyed_split
+from roadlens.operators.sampling import equal_classes, keyed_sample, keyed_split
 from roadlens.schemas import ACCIDENTS, CASUALTIES, KEY, LABEL, ROW_ID, SEVERITY, TABLES, VEHICLES
 from roadlens.session import fresh_path
 from roadlens.sources import read_tables
@@ -130,6 +130,12 @@ def rebalance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_sample(m, LABEL, REBALANCE, [POSITION], SEED, "random sample").drop(POSITION)
 
 
+def equal_class_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly as many slight as severe rows of M: those with the smallest keyed uniform."""
+    m = build_modelling_table(spark, data_dir).withColumn("sample_u", keyed_uniform("sample", SEED, *SAMPLE_KEY))
+    return equal_classes(m, LABEL, SAMPLE_KEY, "sample_u").select(*ROW_ID, LABEL, "sample_u")
+
+
 def uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random (seeded) half of M, whatever the label."""
     m = build_modelling_table(spark, data_dir).select(*ROW_ID, LABEL, POSITION)

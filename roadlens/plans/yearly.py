@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.cleaning import drop_incomplete
+from roadlens.operators.profiling import column_statistics, merged_profile
 from roadlens.plans.modelling import POSITION, YEAR, modelling_rows
-from roadlens.schemas import ACCIDENTS, KEY, TABLES
+from roadlens.schemas import ACCIDENTS, FEATURES, KEY, TABLES
 from roadlens.sources.parts import read_parts, replace_parts
 
 
@@ -35,3 +36,17 @@ def deliver_years(tables: dict[str, DataFrame], table: str, first: bool = False)
 def read_years(spark: SparkSession, table: str, years: list[str] | None = None) -> DataFrame:
     """The stored modelling table, or some years of it, with the columns ``year`` and ``source_position``."""
     return read_parts(spark, table, YEAR, years, POSITION)
+
+
+def update_feature_profile(rows: DataFrame, years: DataFrame, profile: str, first: bool = False) -> None:
+    """Put the statistics of some years' joined rows into the stored profile, in place of the old ones.
+
+    ``rows`` are modelling rows with a ``year`` column, as :func:`read_years` returns them, and
+    ``years`` (one column) says which years they stand for. ``first`` starts a new profile.
+    """
+    replace_parts(column_statistics(rows, FEATURES, YEAR), years, profile, first)
+
+
+def read_feature_profile(spark: SparkSession, profile: str) -> DataFrame:
+    """The stored profile of all features, per year and (as year 'all') over all years."""
+    return merged_profile(read_parts(spark, profile, YEAR), YEAR)
