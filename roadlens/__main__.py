@@ -14,9 +14,11 @@ import argparse
 import inspect
 import sys
 
-from roadlens.plans import categories, evaluation, exports, learning, modelling, profiles, quality, severity
+from roadlens.plans import (
+    case_files, categories, evaluation, exports, learning, modelling, next_year, profiles, quality, repair, severity, sites, tuning,
+)
 
-MODULES = (modelling, severity, quality, profiles, evaluation, categories, learning, exports)
+MODULES = (modelling, severity, sites, case_files, quality, repair, profiles, evaluation, categories, learning, tuning, next_year, exports)
 
 
 def jobs() -> dict:
