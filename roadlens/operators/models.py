@@ -174,14 +174,19 @@ class GaussianNaiveBayes:
     def fit(cls, df: DataFrame, features: Sequence[str], label: str = "label", var_floor: float = 1e-9):
         x = F.col("x")
         labelled = df.filter(F.col(label).isNotNull()).withColumn("__class", F.col(label).cast("double"))
-        counts = {r["__class"]: r["n"] for r in labelled.groupBy("__class").agg(F.count(F.lit(1)).alias("n")).collect()}
-        # Per (class, feature) and per feature statistics from the unpivoted values, grouped
-        # by a handful of keys, so the aggregation stays in generated code.
-        long = long_values(labelled, features, "__class")
-        per_class = long.filter(F.col("__class").isNotNull()).groupBy("__class", "position").agg(
-            F.avg(x).alias("m"), F.var_pop(x).alias("v")
+        # One row per (class, feature), from the unpivoted values: the size of the model itself.
+        per_class = long_values(labelled, features, "__class").filter(F.col("__class").isNotNull()).groupBy("__class", "position").agg(
+            F.count(F.lit(1)).alias("rows"), F.count(x).alias("n"), F.avg(x).alias("m"), F.var_pop(x).alias("v"),
+            F.min(x).alias("least"), F.max(x).alias("most"),
         ).collect()
-        overall = {r["position"]: r["v"] for r in long.groupBy("position").agg(F.var_pop(x).alias("v")).collect()}
+        counts = {r["__class"]: r["rows"] for r in per_class}
+        overall = {}
+        for i in range(len(features)):
+            known = [r for r in per_class if r["position"] == i and r["n"]]
+            size = sum(r["n"] for r in known)
+            mean = sum(r["n"] * r["m"] for r in known) / max(size, 1)
+            constant = len({value for r in known for value in (r["least"], r["most"])}) < 2
+            overall[i] = 0.0 if constant else sum(r["n"] * (r["v"] + (r["m"] - mean) ** 2) for r in known) / max(size, 1)
         classes = sorted(counts)
         total = sum(counts.values())
         stats = {(r["__class"], r["position"]): (r["m"], r["v"]) for r in per_class}

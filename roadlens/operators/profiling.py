@@ -209,15 +209,42 @@ def coded_value_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -
     )
 
 
-def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Pearson correlation of each column (as double) with ``label``, one pass.
+def class_statistics(df: DataFrame, columns: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Statistics of each column over the joined rows that each row of ``df`` stands for.
 
-    Null when either side has zero variance (or there are no rows).
+    ``weights`` names two whole-number columns: in how many joined rows with label 0 and with
+    label 1 the row appears. Rows are grouped by their weights, which take few different
+    values, so nothing is repeated. :func:`class_profile` turns the result into a profile.
     """
-    long = long_values(df, columns, label).withColumn("__y", F.col(label).cast("double"))
-    stats = long.groupBy("position").agg(
-        F.corr("x", "__y").alias("r"), F.stddev_pop("x").alias("sx"), F.stddev_pop("__y").alias("sy")
+    x = F.col("x")
+    stats = long_values(df, columns, *weights).groupBy("position", *weights).agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), (F.var_pop(x) * F.count(x)).alias("spread"),
+        F.min(x).alias("min"), F.max(x).alias("max"), F.count_if(x == F.lit(-1.0)).alias("minus_one"),
+    )
+    renamed = [F.coalesce(w, F.lit(0)).cast("long").alias(f"in_{k}") for k, w in enumerate(weights)]
+    return stats.select(_name_of(columns).alias("feature"), *renamed, "count", "mean", "spread", "min", "max", "minus_one")
+
+
+def class_profile(statistics: DataFrame) -> DataFrame:
+    """One row per feature: count, mean, stddev, min, max, minus_one and its correlation with the label.
+
+    Takes the union of :func:`class_statistics`. ``stddev`` is that of a sample and null for
+    fewer than two values; ``correlation`` is Pearson's, null where the feature or the label is constant.
+    """
+    rows = F.col("in_0") + F.col("in_1")
+    count, zeros, ones = (w * F.col("count") for w in (rows, F.col("in_0"), F.col("in_1")))
+    mean = F.sum(count * F.col("mean")).over(Window.partitionBy("feature")) / F.nullif(F.sum(count).over(Window.partitionBy("feature")), F.lit(0))
+    merged = statistics.withColumn("whole_mean", mean).groupBy("feature").agg(
+        F.sum(count).alias("count"), F.first("whole_mean").alias("mean"),
+        F.sum(rows * (F.col("spread") + F.col("count") * (F.col("mean") - F.col("whole_mean")) ** 2)).alias("spread"),
+        F.min("min").alias("min"), F.max("max").alias("max"), F.sum(rows * F.col("minus_one")).alias("minus_one"),
+        F.sum(zeros).alias("zeros"), F.sum(ones).alias("ones"),
+        F.sum(zeros * F.col("mean")).alias("sum_0"), F.sum(ones * F.col("mean")).alias("sum_1"),
+    )
+    varies = (F.col("min") < F.col("max")) & (F.col("zeros") > 0) & (F.col("ones") > 0)
+    apart = F.col("sum_1") / F.col("ones") - F.col("sum_0") / F.col("zeros")
+    r = apart * F.sqrt(F.col("zeros").cast("double") * F.col("ones") / F.col("count") / F.col("spread"))
+    return merged.select(
+        "feature", "count", "mean", F.when(F.col("count") > 1, F.sqrt(F.col("spread") / (F.col("count") - 1))).alias("stddev"),
+        "min", "max", "minus_one", F.when(varies, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
     )
-    defined = (F.col("sx") > 0) & (F.col("sy") > 0) & ~F.isnan(F.col("r"))
-    value = F.when(defined, F.greatest(F.least(F.col("r"), F.lit(1.0)), F.lit(-1.0)))
-    return stats.select(_name_of(columns).alias("feature"), "position", value.alias("correlation"))

@@ -36,11 +36,15 @@ YEARLY_TABLE = "spark.roadlens.yearlyModellingTable"
 YEAR = "year"
 
 
+def placed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three tables as delivered, with the source position of every row."""
+    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return {name: df.withColumn(POSITION, position) for name, df in read_tables(spark, data_dir, TABLES).items()}
+
+
 def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three tables with incomplete rows dropped."""
-    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    tables = read_tables(spark, data_dir, TABLES)
-    return {name: drop_incomplete(df.withColumn(POSITION, position)) for name, df in tables.items()}
+    return {name: drop_incomplete(df) for name, df in placed_tables(spark, data_dir).items()}
 
 
 def modelling_rows(tables: dict[str, DataFrame], hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:

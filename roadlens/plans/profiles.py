@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions import binary_label
 from roadlens.operators import profiling as p
-from roadlens.plans.modelling import build_modelling_table, train_test
-from roadlens.schemas import FEATURES, LABEL, TABLES, coded_columns
-from roadlens.sources import read_tables
+from roadlens.plans.modelling import STORED_TABLE, YEARLY_TABLE, build_modelling_table, cleaned_tables, train_test
+from roadlens.schemas import ACCIDENTS, CASUALTIES, FEATURES, KEY, LABEL, SEVERITY, TABLES, VEHICLES, coded_columns
+from roadlens.sources import read_tables, stored
 
 
 def value_counts_all_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,49 @@ def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def profile_of_join(tables: dict[str, DataFrame]) -> DataFrame:
+    """Profile of every feature over the modelling table, from cleaned tables and without joining them.
+
+    A row appears in the join once for each pair of matching rows in the other two tables. So
+    each table is profiled by itself, its rows weighted by the other tables' rows for their
+    accident. Those counts are stored first, which lets Spark split an accident that fills a
+    large part of a table over several tasks.
+    """
+    label, zero, one = binary_label(SEVERITY), F.lit(0), F.lit(1)
+    kinds = ["reports", "vehicles", "slight", "severe"]
+    rows = tables[ACCIDENTS].select(KEY, one, zero, zero, zero).toDF(KEY, *kinds)
+    rows = rows.union(tables[VEHICLES].select(KEY, zero, one, zero, zero)).union(tables[CASUALTIES].select(KEY, zero, zero, 1 - label, label))
+    counts = rows.groupBy(KEY).agg(*(F.sum(kind).alias(kind) for kind in kinds))
+    counts = stored(counts.filter("reports > 0 and vehicles > 0 and slight + severe > 0"), "rows-per-accident")
+    reports, vehicles, slight, severe = map(F.col, kinds)
+    weights = {
+        ACCIDENTS: (vehicles * slight, vehicles * severe),
+        CASUALTIES: (reports * vehicles * (1 - label), reports * vehicles * label),
+        VEHICLES: (reports * slight, reports * severe),
+    }
+    parts = []
+    for name in TABLES:
+        own = [c for c in FEATURES if c in tables[name].columns]
+        in_slight, in_severe = weights[name]
+        weighted = tables[name].join(counts, KEY).select(*own, in_slight.alias("__slight"), in_severe.alias("__severe"))
+        parts.append(p.class_statistics(weighted, own, ["__slight", "__severe"]))
+    return p.class_profile(parts[0].union(parts[1]).union(parts[2]))
+
+
+def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every feature over M with its ``position``; a stored M is read as it is."""
+    if spark.conf.get(YEARLY_TABLE, None) or spark.conf.get(STORED_TABLE, None):
+        m = build_modelling_table(spark, data_dir).withColumn("__slight", 1 - F.col(LABEL))
+        profile = p.class_profile(p.class_statistics(m, FEATURES, ["__slight", LABEL]))
+    else:
+        profile = profile_of_join(cleaned_tables(spark, data_dir))
+    position = F.array_position(F.array(*map(F.lit, FEATURES)), F.col("feature")) - 1
+    return profile.withColumn("position", position.cast("int"))
+
+
 def describe_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, sample std, min, max and -1 count of all 59 features over M, one pass."""
-    return p.describe_columns(build_modelling_table(spark, data_dir), FEATURES)
+    """Count, mean, sample std, min, max and -1 count of all 59 features over M."""
+    return feature_profile(spark, data_dir).select("feature", "position", "count", "mean", "stddev", "min", "max", "minus_one")
 
 
 def describe_longitude(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +83,4 @@ def describe_longitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each feature with the label over M, exposing proxy columns."""
-    return p.label_correlations(build_modelling_table(spark, data_dir), FEATURES, LABEL)
+    return feature_profile(spark, data_dir).select("feature", "position", "correlation")

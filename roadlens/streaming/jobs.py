@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from roadlens.functions import binary_label, parse_dmy_date
 from roadlens.operators.cleaning import drop_incomplete, once_per_key
 from roadlens.operators.features import assemble_features
+from roadlens.plans.modelling import modelling_rows
 from roadlens.schemas import ACCIDENTS, FEATURES, KEY, LABEL, NATURAL_KEYS, ROW_ID, SCHEMAS, SEVERITY
 from roadlens.sources.csv import EXACT
 
@@ -193,3 +194,25 @@ def monthly_count_stream(
 def monthly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Closed months and their accident counts from :func:`monthly_count_stream`'s table."""
     return spark.read.parquet(table_dir).groupBy("month").agg(F.sum("accidents").cast("bigint").alias("accidents"))
+
+
+def modelling_row_stream(
+    spark: SparkSession, source_dirs: dict[str, str], table_dir: str, checkpoint_dir: str, files_per_batch: int = 100
+) -> None:
+    """Append modelling rows from three feeds of Parquet files, in whatever order reports, casualties and vehicles arrive.
+
+    ``source_dirs`` names the folder of each table. Incomplete rows are dropped on arrival. A
+    joined row is written in the batch that brings the last of its three parts and never
+    changes; repeated rows multiply as in a join of the whole tables.
+
+    A part may come any time later, so the join remembers all complete rows. That memory lies
+    in the checkpoint, spread by accident key: use the RocksDB state store on a cluster.
+    """
+    feeds = {
+        name: drop_incomplete(spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+        for name, folder in source_dirs.items()
+    }
+    _run(
+        modelling_rows(feeds, hot_rows=None).writeStream.format("parquet").option("path", table_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
