@@ -15,10 +15,14 @@ import inspect
 import sys
 
 from roadlens.plans import (
-    case_files, categories, evaluation, exports, learning, modelling, next_year, profiles, quality, repair, severity, sites, tuning,
+    case_files, categories, circumstances, completion, evaluation, exports, history, learning, modelling, next_year, profiles, quality, repair,
+    severity, sites, tuning,
 )
 
-MODULES = (modelling, severity, sites, case_files, quality, repair, profiles, evaluation, categories, learning, tuning, next_year, exports)
+MODULES = (
+    modelling, completion, severity, circumstances, sites, history, case_files, quality, repair, profiles, evaluation, categories,
+    learning, tuning, next_year, exports,
+)
 
 
 def jobs() -> dict:

@@ -46,12 +46,15 @@ def rising_patterns(df: DataFrame, columns: Sequence[str], outcome: Column, min_
 
     patterns = stored(chosen(combined, "covered", "hits").groupBy(*columns).agg(*counts).filter(common), "patterns")
     name = F.to_json(F.struct(*columns))
-    wholes = patterns.select(F.struct(*columns).alias("whole"), *columns, F.col("covered").alias("c"), F.col("hits").alias("h"))
-    parts = chosen(wholes, "whole", "c", "h").withColumn("part", name).filter(F.col("part") != F.to_json("whole"))
-    exact = [F.col(c).cast("decimal(19,0)") for c in ("h", "covered", "hits", "c")]
-    compared = parts.drop(*columns).join(patterns.select(name.alias("part"), "covered", "hits"), "part")
-    rising = compared.groupBy("whole", "c", "h").agg(F.bool_and(exact[0] * exact[1] > exact[2] * exact[3]).alias("rises")).filter("rises")
+    own = ["__whole", "__covered", "__hits"]
+    wholes = patterns.select(F.struct(*columns).alias("__whole"), *columns, F.col("covered").alias("__covered"), F.col("hits").alias("__hits"))
+    parts = chosen(wholes, *own).select(*own, name.alias("part")).filter(F.col("part") != F.to_json("__whole"))
+    compared = parts.join(patterns.select(name.alias("part"), "covered", "hits"), "part")
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("__hits", "covered", "hits", "__covered")}
+    higher = exact["__hits"] * exact["covered"] > exact["hits"] * exact["__covered"]
+    rising = compared.groupBy(*own).agg(F.bool_and(higher).alias("rises")).filter("rises")
     size = sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
-    return rising.select("whole.*", F.col("c").alias("covered"), F.col("h").alias("hits")).select(
-        *columns, size.alias("size"), "covered", "hits", F.lit(total or 0).cast("long").alias("all_covered"), F.lit(total_hits or 0).cast("long").alias("all_hits")
+    totals = [F.lit(total or 0).cast("long").alias("all_covered"), F.lit(total_hits or 0).cast("long").alias("all_hits")]
+    return rising.select("__whole.*", F.col("__covered").alias("covered"), F.col("__hits").alias("hits")).select(
+        *columns, size.alias("size"), "covered", "hits", *totals
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from roadlens.functions import is_null_or_nan
+from roadlens.functions import is_null_or_nan, ratio
 
 
 def _stack(wide: DataFrame, rows: Sequence[Sequence[Column]], names: Sequence[str]) -> DataFrame:
@@ -242,8 +242,8 @@ def class_profile(statistics: DataFrame) -> DataFrame:
         F.sum(zeros * F.col("mean")).alias("sum_0"), F.sum(ones * F.col("mean")).alias("sum_1"),
     )
     varies = (F.col("min") < F.col("max")) & (F.col("zeros") > 0) & (F.col("ones") > 0)
-    apart = F.col("sum_1") / F.col("ones") - F.col("sum_0") / F.col("zeros")
-    r = apart * F.sqrt(F.col("zeros").cast("double") * F.col("ones") / F.col("count") / F.col("spread"))
+    apart = ratio("sum_1", "ones") - ratio("sum_0", "zeros")
+    r = apart * F.sqrt(ratio(F.col("zeros").cast("double") * F.col("ones"), F.col("count") * F.col("spread")))
     return merged.select(
         "feature", "count", "mean", F.when(F.col("count") > 1, F.sqrt(F.col("spread") / (F.col("count") - 1))).alias("stddev"),
         "min", "max", "minus_one", F.when(varies, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),

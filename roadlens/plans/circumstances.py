@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions import fatal_or_serious
+from roadlens.functions import fatal_or_serious, ratio
 from roadlens.operators.patterns import rising_patterns
 from roadlens.schemas import ACCIDENTS, KEY
 from roadlens.sources import read_table
@@ -28,10 +28,10 @@ def severe_patterns(accidents: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
     once = accidents.select(KEY, "Accident_Severity", *(F.nullif(F.col(c), F.lit(-1)).alias(c) for c in CIRCUMSTANCES)).distinct()
     found = rising_patterns(once, CIRCUMSTANCES, fatal_or_serious("Accident_Severity"), min_percent)
     texts = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in CIRCUMSTANCES]
-    rate = F.col("hits") / F.col("covered")
+    rate = ratio("hits", "covered")
     return found.select(
         F.concat_ws(",", *texts).alias("pattern"), "size", F.col("covered").alias("accidents"), F.col("hits").alias("fatal_or_serious"),
-        rate.alias("rate"), (rate / (F.col("all_hits") / F.col("all_covered"))).alias("lift"),
+        rate.alias("rate"), ratio(rate, ratio("all_hits", "all_covered")).alias("lift"),
     )
 
 

@@ -8,10 +8,10 @@ import pytest
 
 import roadlens.plans as plans_pkg
 from compare import same_rows
-from roadlens.plans import categories, evaluation, exports, learning, modelling, profiles, quality, severity
+from roadlens.plans import categories, circumstances, completion, evaluation, exports, history, learning, modelling, profiles, quality, severity
 
 SQL_DIR = Path(plans_pkg.__file__).resolve().parent / "sql"
-MODULES = (categories, evaluation, exports, learning, modelling, profiles, quality, severity)
+MODULES = (categories, circumstances, completion, evaluation, exports, history, learning, modelling, profiles, quality, severity)
 
 
 def _job(name):
