@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.sources import stored
+
 # Rows one key may hold in one table before its rows are spread over salted cells.
 HOT_KEY_ROWS = 1_000_000
 
@@ -39,11 +41,9 @@ def join_on_key(
     renamed = _renamed(tables, keys)
     if how != "inner" or hot_rows is None or len(renamed) < 2:
         return _chain(renamed, keys, how)
-    found = hot_keys(renamed, keys, hot_rows)
-    rows = found.collect()
-    if not rows:
+    hot = stored(hot_keys(renamed, keys, hot_rows), "hot-keys")
+    if hot.isEmpty():
         return _chain(renamed, keys, how)
-    hot = F.broadcast(renamed[0].sparkSession.createDataFrame(rows, found.schema))
     cold = _chain([df.join(hot, keys, "left_anti") for df in renamed], keys, "inner")
     salts = [f"__salt{i}" for i in range(len(renamed))]
     cells = [_salted(df, hot, keys, i, len(renamed)) for i, df in enumerate(renamed)]
@@ -61,8 +61,8 @@ def hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], hot_rows: int) ->
     isqrt(``hot_rows``) rows, so a cell of the salted join holds at most that many rows
     of each table and so at most ``hot_rows`` result rows from any two tables.
 
-    The result is bounded: at most (all input rows + all result rows) / ``hot_rows``
-    keys, which is what makes it safe to collect and broadcast.
+    There are at most (all input rows + all result rows) / ``hot_rows`` such keys. They stay
+    in a table, and Spark broadcasts it only where its size allows.
     """
     tagged = [df.select(*keys, F.lit(i).alias("__table")) for i, df in enumerate(tables)]
     counts = (

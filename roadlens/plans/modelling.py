@@ -179,16 +179,19 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(per_part))
 
 
-def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_incomplete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three cleaned tables and report rows read, kept and dropped per table.
 
+    Each table becomes a folder of its name in ``out_dir``, which must not hold one yet.
+
     The counts come from one aggregation over each raw table, using the same null test
     (NaN included) that cleaning applies.
     """
     raw = read_tables(spark, data_dir, TABLES)
+    out_dir = out_dir or fresh_path(spark, "cleaned")
     parts = []
     for name, df in raw.items():
-        drop_incomplete(df).write.parquet(fresh_path(spark, f"cleaned_{name}"))
+        drop_incomplete(df).write.parquet(f"{out_dir}/{name}")
         counts = with_null_report(df).agg(
             F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("null_count") == 0).alias("rows_kept")
         )

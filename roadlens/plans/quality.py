@@ -56,20 +56,23 @@ def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.near_miss_keys(tables[ACCIDENTS], _children(tables), KEY)
 
 
-def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_rows_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repeated rows per table; writes each table with one copy of every distinct row.
 
+    Each table becomes a folder of its name in ``out_dir``, which must not hold one yet.
+
     The raw table is read once: its distinct rows, with how often each was delivered,
     are written to a staging table. The de-duplicated table (the source columns only) and
     the summary are both derived from that staging table, which is never larger than the
     source.
     """
+    out_dir = out_dir or fresh_path(spark, "distinct")
     parts = []
     for name, df in read_tables(spark, data_dir).items():
         staging = fresh_path(spark, f"distinct_copies_{name}")
         q.distinct_rows_with_copies(df).write.parquet(staging)
         distinct = spark.read.parquet(staging)
-        distinct.drop("copies").write.parquet(fresh_path(spark, f"distinct_{name}"))
+        distinct.drop("copies").write.parquet(f"{out_dir}/{name}")
         parts.append(q.repeated_rows_summary(distinct, name, NATURAL_KEYS[name]))
     out = parts[0]
     for p in parts[1:]:
@@ -117,17 +120,18 @@ def parse_accident_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_incomplete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows that cleaning drops, with the names of their empty columns.
 
-    Writes the quarantined rows whole to one table per source table and the complete
-    rows as the cleaned table; returns the quarantine summary of all three.
+    Writes the quarantined rows whole to ``out_dir``/quarantine and the complete rows to
+    ``out_dir``/cleaned, one folder per table; returns the quarantine summary of all three.
     """
+    out_dir = out_dir or fresh_path(spark, "quarantine")
     parts = []
     for name, df in read_tables(spark, data_dir, TABLES).items():
         complete, incomplete = split_incomplete(df)
-        complete.write.parquet(fresh_path(spark, f"cleaned_{name}"))
-        qpath = fresh_path(spark, f"quarantine_{name}")
+        complete.write.parquet(f"{out_dir}/cleaned/{name}")
+        qpath = f"{out_dir}/quarantine/{name}"
         incomplete.write.parquet(qpath)
         ref = CHILD_REFERENCE[name]
         written = spark.read.parquet(qpath)

@@ -121,7 +121,8 @@ def monthly_count_stream(
     Event time is the accident date. The watermark trails the latest date seen by
     ``lateness_days``; a month is closed, emitted once and its state dropped when the
     watermark passes the month's end. Reports for a month that is already closed are
-    dropped, so a closed month's count never changes.
+    dropped, so a closed month's count never changes. An accident that is sent again counts
+    once: the keys seen so far are remembered in the checkpoint.
 
     A busy month is split over ``salt_buckets`` groups (by a hash of the accident key),
     each with its own one-number state, so no single task receives all of a month's
@@ -133,7 +134,7 @@ def monthly_count_stream(
     )
     day = parse_dmy_date("Date")
     events = (
-        stream.select(KEY, day.alias("accident_date"))
+        stream.select(KEY, day.alias("accident_date")).dropDuplicates([KEY])
         .filter(F.col("accident_date").isNotNull())
         .select(
             F.date_format("accident_date", "yyyy-MM").alias("month"),

@@ -103,7 +103,7 @@ def test_monthly_counts_close_months_and_drop_late_reports(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     _write(os.path.join(src, "1.csv"), [_accident_line(f"J{i}", "10/01/2015") for i in range(3)])
-    _write(os.path.join(src, "2.csv"), [_accident_line(f"F{i}", "10/02/2015") for i in range(2)])
+    _write(os.path.join(src, "2.csv"), [_accident_line(k, d) for k, d in [("F0", "10/02/2015"), ("F1", "10/02/2015"), ("F1", "10/02/2015"), ("J0", "10/01/2015")]])
     _write(os.path.join(src, "3.csv"), [_accident_line("M0", "20/04/2015")])
     # A January report arriving after January was closed.
     _write(os.path.join(src, "4.csv"), [_accident_line("LATE", "15/01/2015"), _accident_line("M1", "25/05/2015")])

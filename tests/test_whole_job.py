@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.plans import categories, learning, modelling, tuning, workflow, yearly
+from roadlens.plans import categories, learning, modelling, quality, tuning, workflow, yearly
 from roadlens.schemas import KEY, LABEL, ROW_ID, TABLES
 from roadlens.sources import read_tables, write_csv
 
@@ -103,3 +103,14 @@ def test_tree_settings_are_judged_on_other_accidents(spark, small_dir):
     assert (model.getImpurity(), model.getMaxDepth()) == (chosen.impurity, chosen.max_depth)
     report, model = tuning.choose_tree_settings(train.limit(0))
     assert model is None and {(r.tp, r.f_one_score) for r in report.collect()} == {(0, None)}
+
+
+def test_cleaned_tables_go_to_the_folder_that_the_caller_names(spark, odd_dir, scratch):
+    counts = {row.table_name: row for row in modelling.drop_incomplete_rows(spark, odd_dir, f"{scratch}/a").collect()}
+    quality.quarantine_incomplete_rows(spark, odd_dir, f"{scratch}/b")
+    quality.repeated_rows_report(spark, odd_dir, f"{scratch}/c")
+    for name, row in counts.items():
+        kept = [spark.read.parquet(f"{scratch}/{folder}/{name}").count() for folder in ("a", "b/cleaned", "b/quarantine")]
+        assert kept == [row.rows_kept, row.rows_kept, row.rows_dropped]
+        raw = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        assert spark.read.parquet(f"{scratch}/c/{name}").count() == raw.distinct().count()
