@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import is_null_or_nan
 from roadlens.operators.cleaning import once_per_key
-from roadlens.operators.ranking import lower_medians
+from roadlens.operators.profiling import lower_medians
 from roadlens.plans.modelling import modelling_rows, placed_tables
 from roadlens.schemas import ACCIDENTS, CASUALTIES, FEATURES, LABEL, NATURAL_KEYS, ROW_ID, SEVERITY, TABLES
 from roadlens.session import fresh_path

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from roadlens.operators.patterns import rising_patterns
-from roadlens.operators.ranking import lower_medians
+from roadlens.operators.profiling import lower_medians
 from roadlens.plans.circumstances import CIRCUMSTANCES, severe_patterns
 from roadlens.plans.history import site_history
 
