@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import fatal_or_serious, parse_dmy_date
@@ -23,9 +23,10 @@ def site_history(accidents: DataFrame, metres: int = HISTORY_METRES, days: int =
     are left out and belong to no history.
 
     Accidents are first counted per place and day, so a busy place is one row a day however
-    many accidents it has. Each place then gathers the daily counts of the places around it
-    and sums them over the days before each day. Places meet in square cells as wide as the
-    distance, which Spark splits where a cell is crowded.
+    many accidents it has. Places meet in square cells twice as wide as the distance, for some
+    years at a time: each day of a place looks in one cell only, and is itself remembered in the
+    four cells and the one or two periods that it can matter to. So what is sent between tasks
+    grows with the accidents, not with the pairs of neighbours, which are summed up where they meet.
     """
     dated = accidents.select(
         KEY, F.col(EASTING).cast("long").alias("x"), F.col(NORTHING).cast("long").alias("y"),
@@ -33,22 +34,23 @@ def site_history(accidents: DataFrame, metres: int = HISTORY_METRES, days: int =
     ).dropna(subset=["x", "y", "day"]).distinct()
     daily = stored(dated.groupBy("x", "y", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if("severe").alias("severe")), "daily-places")
 
-    column, row = F.floor(F.col("x") / F.lit(metres)), F.floor(F.col("y") / F.lit(metres))
-    around = F.array(*(F.struct((column + dx).alias("cx"), (row + dy).alias("cy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)))
-    places = daily.select("x", "y").distinct().select(F.col("x").alias("px"), F.col("y").alias("py"), F.inline(around))
-    across, up = F.col("x") - F.col("px"), F.col("y") - F.col("py")
-    near = daily.withColumns({"cx": column, "cy": row}).join(places, ["cx", "cy"]).filter(across * across + up * up <= metres * metres)
-    series = near.groupBy("px", "py", "day").agg(
-        F.sum("n").alias("n"), F.sum("severe").alias("severe"), F.max((across == 0) & (up == 0)).alias("own"),
+    side, period = F.lit(2 * metres), F.lit(3 * days)
+    column, row = F.floor((F.col("x") - metres) / side), F.floor((F.col("y") - metres) / side)
+    cells = F.array(*(F.struct((column + dx).alias("cx"), (row + dy).alias("cy")) for dx in (0, 1) for dy in (0, 1)))
+    periods = F.sequence(F.floor((F.col("day") + 1) / period), F.floor((F.col("day") + days) / period))
+    earlier = daily.withColumn("period", F.explode(periods)).select(
+        F.inline(cells), "period", F.col("x").alias("ex"), F.col("y").alias("ey"), F.col("day").alias("earlier"), "n", "severe",
     )
-    before = Window.partitionBy("px", "py").orderBy("day").rangeBetween(-days, -1)
-    history = series.select(
-        F.col("px").alias("x"), F.col("py").alias("y"), "day", "own",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier_accidents"),
-        F.coalesce(F.sum("severe").over(before), F.lit(0)).alias("earlier_fatal_or_serious"),
-        (F.col("day") - F.max("day").over(before)).alias("days_since_last"),
-    ).filter("own")
-    return dated.join(history, ["x", "y", "day"]).select(KEY, "earlier_accidents", "earlier_fatal_or_serious", "days_since_last")
+    own = daily.select(
+        F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"), F.floor(F.col("day") / period).alias("period"), "x", "y", "day",
+    )
+    across, up, gap = F.col("x") - F.col("ex"), F.col("y") - F.col("ey"), F.col("day") - F.col("earlier")
+    near = own.join(earlier, ["cx", "cy", "period"]).filter(gap.between(1, days) & (across * across + up * up <= metres * metres))
+    history = near.groupBy("x", "y", "day").agg(
+        F.sum("n").alias("earlier_accidents"), F.sum("severe").alias("earlier_fatal_or_serious"), F.min(gap).alias("days_since_last"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("earlier_accidents", "earlier_fatal_or_serious")]
+    return dated.join(history, ["x", "y", "day"], "left").select(KEY, *counts, "days_since_last")
 
 
 def site_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from exchanged import rows_exchanged, without_broadcasts
 from roadlens.operators.patterns import rising_patterns
 from roadlens.operators.profiling import lower_medians
 from roadlens.plans.circumstances import CIRCUMSTANCES, severe_patterns
@@ -40,6 +41,15 @@ def test_history_equals_brute_force_with_a_busy_place(spark):
     assert sorted(map(tuple, site_history(table, metres=30, days=20).collect())) == plain_history(reports, 30, 20)
 
 
+def test_history_sends_no_pairs_of_neighbours(spark):
+    start = date(2015, 1, 1)
+    rows = [(f"A{k}", k % 20, k // 20, (start + timedelta(k * 7 % 90)).strftime("%d/%m/%Y"), 3) for k in range(400)]
+    with without_broadcasts(spark):
+        history = site_history(spark.createDataFrame(rows, REPORTS), metres=30, days=60)
+        assert len(history.collect()) == 400
+    assert 400 < rows_exchanged(history) < 15 * 400
+
+
 def test_history_of_an_empty_table(spark):
     assert site_history(spark.createDataFrame([], REPORTS)).collect() == []
 
