@@ -20,13 +20,15 @@ def _keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_rows(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Child rows whose key matches no parent key exactly: (table_name, key, row_count)."""
-    parent_keys = _keys(parent, key)
+    """Child rows whose key matches no parent key exactly: (table_name, key, row_count).
+
+    Orphans are found before they are counted: they are few, while a count per key of whole
+    child tables would hold nearly every key in memory.
+    """
     parts = []
     for name, child in children.items():
-        counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-        orphans = counts.filter(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
-        parts.append(orphans.select(F.lit(name).alias("table_name"), key, "row_count"))
+        orphans = child.select(key).dropna().join(parent.select(key), key, "left_anti")
+        parts.append(orphans.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), key, "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

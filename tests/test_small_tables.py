@@ -14,6 +14,7 @@ from roadlens.operators import evaluation as ev
 from roadlens.operators.evaluation import binary_metrics, confusion_counts, misclassified_rows
 from roadlens.operators.joining import join_on_key
 from roadlens.operators.profiling import describe_numeric, value_counts
+from roadlens.operators.quality import orphan_rows
 from roadlens.operators.sampling import stratified_sample
 
 ACC = "Accident_Index string, Longitude double, Local_Authority_Highway string, LSOA_of_Accident_Location string"
@@ -175,3 +176,12 @@ def test_workflow_rejects_label_as_feature(spark):
 
     with pytest.raises(ValueError):
         run_severity_workflow(spark, "a", "c", "v", "r", features=["Speed_limit", "Casualty_Severity"])
+
+
+def test_orphans_are_found_before_they_are_counted(spark):
+    reports = spark.createDataFrame([("A",), ("A",), (None,)], "id string")
+    people = spark.createDataFrame([("A",), ("a",), ("a",), ("B",), (None,)], "id string")
+    orphans = orphan_rows(reports, {"people": people}, "id")
+    assert sorted(map(tuple, orphans.collect())) == [("people", "B", 1), ("people", "a", 2)]
+    plan = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and plan.index("Aggregate") < plan.index("LeftAnti")
