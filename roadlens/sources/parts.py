@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DELIVERIES = "part string, delivery string, number long"
+#: Column with the number of the stream's batch that brought a row.
+BATCH = "batch"
 
 
 def _deliveries(spark: SparkSession, table: str) -> DataFrame:
@@ -52,3 +54,21 @@ def read_parts(spark: SparkSession, table: str, part_column: str, parts: list[st
     for delivery in paths:
         wanted |= (F.col("delivery") == delivery) & F.col(part_column).isin(current[delivery])
     return rows.filter(wanted).drop("delivery")
+
+
+def add_batch(rows: DataFrame, table: str, number: int, *folders: str) -> None:
+    """Add the rows of a stream's batch. They count once, however often the batch has to be tried.
+
+    ``folders`` names columns whose values get folders of their own.
+    """
+    delivery = f"{number}-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*folders).parquet(f"{table}/rows/delivery={delivery}")
+    entry = rows.sparkSession.range(1).select(F.lit(str(number)).alias("part"), F.lit(delivery).alias("delivery"), F.lit(number).cast("long").alias("number"))
+    entry.coalesce(1).write.mode("append").parquet(f"{table}/deliveries")
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of all batches added by :func:`add_batch`, with the number of their batch."""
+    found = _deliveries(spark, table).groupBy("number").agg(F.max("delivery")).collect()
+    rows = spark.read.option("basePath", f"{table}/rows").parquet(*(f"{table}/rows/delivery={delivery}" for _, delivery in found))
+    return rows.withColumn(BATCH, F.substring_index("delivery", "-", 1).cast("long")).drop("delivery")

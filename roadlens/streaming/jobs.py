@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from roadlens.operators.features import assemble_features
 from roadlens.plans.modelling import modelling_rows
 from roadlens.schemas import ACCIDENTS, FEATURES, KEY, LABEL, NATURAL_KEYS, ROW_ID, SCHEMAS, SEVERITY
 from roadlens.sources.csv import EXACT
+from roadlens.sources.parts import BATCH, add_batch, read_batches
 
 
 def _run(writer) -> None:
@@ -204,16 +206,33 @@ def modelling_row_stream(
 
     ``source_dirs`` names the folder of each table. Incomplete rows are dropped on arrival. A
     joined row is written in the batch that brings the last of its three parts and never
-    changes; repeated rows multiply as in a join of the whole tables.
+    changes; repeated rows multiply as in a join of the whole tables. Read them with
+    :func:`streamed_modelling_rows`.
 
-    A part may come any time later, so the join remembers all complete rows. That memory lies
-    in the checkpoint, spread by accident key: use the RocksDB state store on a cluster.
+    A part may come any time later, so complete rows are kept beside the joined ones, in
+    ``table_dir``/arrived. Each batch joins what it brings with the earlier rows of the same
+    accidents. It looks for those in all earlier rows: prefer few large batches to many small ones.
     """
-    feeds = {
-        name: drop_incomplete(spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-        for name, folder in source_dirs.items()
-    }
-    _run(
-        modelling_rows(feeds, hot_rows=None).writeStream.format("parquet").option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    feeds = []
+    for name, folder in source_dirs.items():
+        rows = drop_incomplete(spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+        feeds.append(rows.select(F.lit(name).alias("feed"), F.struct(*rows.columns).alias(name)))
+    arrivals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+
+    def join_arrivals(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch, f"{table_dir}/arrived", batch_id, "feed")
+        arrived = read_batches(spark, f"{table_dir}/arrived")
+        fresh = F.col(BATCH) == batch_id
+        tables = {name: arrived.filter(F.col("feed") == name).select(f"{name}.*", fresh.alias("fresh")) for name in source_dirs}
+        if batch_id:
+            touched = arrived.filter(fresh).select(F.coalesce(*(f"{name}.{KEY}" for name in source_dirs)).alias(KEY)).distinct()
+            tables = {name: df.join(touched, KEY, "left_semi") for name, df in tables.items()}
+        marks = [f"fresh_{name}" for name in source_dirs]
+        add_batch(modelling_rows(tables, hot_rows=None).filter(" or ".join(marks)).drop(*marks), f"{table_dir}/joined", batch_id)
+
+    _run(arrivals.writeStream.foreachBatch(join_arrivals).option("checkpointLocation", checkpoint_dir))
+
+
+def streamed_modelling_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows that :func:`modelling_row_stream` has joined so far."""
+    return read_batches(spark, f"{table_dir}/joined").drop(BATCH)

@@ -7,8 +7,11 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from roadlens.operators.cleaning import drop_incomplete
+from roadlens.plans.modelling import modelling_rows
 from roadlens.schemas import ACCIDENTS, SCHEMAS
-from roadlens.sources import read_csv
+from roadlens.sources import read_csv, read_tables
+from roadlens.sources.parts import add_batch, read_batches
 from roadlens.streaming import jobs
 
 HEADER = ",".join(f.name for f in SCHEMAS[ACCIDENTS].fields)
@@ -133,3 +136,23 @@ def test_child_ingest_keeps_one_row_per_natural_key(spark, scratch):
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     jobs.ingest_stream(spark, CASUALTIES, src, table, ckpt)
     assert spark.read.parquet(table).count() == 2
+
+
+def test_streamed_join_needs_no_memory_but_its_tables(spark, small_dir, scratch):
+    tables = read_tables(spark, small_dir)
+    feeds = {name: f"{scratch}/{name}" for name in tables}
+    for part in range(3):  # a restart after each part; most rows come apart from their counterparts
+        for name, df in tables.items():
+            df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == part).write.mode("append").parquet(feeds[name])
+        jobs.modelling_row_stream(spark, feeds, f"{scratch}/joined", f"{scratch}/progress")
+    rows = jobs.streamed_modelling_rows(spark, f"{scratch}/joined")
+    expected = modelling_rows({name: drop_incomplete(df) for name, df in tables.items()}).select(*rows.columns)
+    assert rows.count() == expected.count() > 0
+    assert rows.exceptAll(expected).isEmpty()
+    assert not os.path.exists(f"{scratch}/progress/state")
+
+
+def test_a_batch_that_is_tried_again_counts_once(spark, scratch):
+    for number in (0, 0, 1):
+        add_batch(spark.range(3), f"{scratch}/table", number)
+    assert sorted(map(tuple, read_batches(spark, f"{scratch}/table").collect())) == [(k, number) for k in range(3) for number in (0, 1)]
