@@ -5,17 +5,28 @@ of each other. A crowded cell therefore needs no pairs at all: it is one node of
 nearby cells are linked if some point of one is close enough to some point of the other. Only
 the outermost points of each row or column of a cell can decide that, so the comparisons for
 two cells are bounded by the cell's side, however many points they hold.
+
+Cells are linked and grouped tile by tile, a tile being a large square of cells that also gets
+the cells along its border. Only groups that reach a border are then joined across tiles, so
+nearly all points are sent to one tile once.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.sources import stored
 
+#: Cells along each side of a tile.
+TILE_CELLS = 64
+#: Step from a cell's number to that of the next column.
+COLUMN = 1 << 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every linked node: columns node, component (the smallest node in it).
@@ -46,7 +57,32 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _cell(x: Column, y: Column) -> Column:
     """One number for a cell: its column, then its row."""
-    return x * F.lit(1 << 32) + y
+    return x * F.lit(COLUMN) + y
+
+
+def _linked_cells(tile: pd.DataFrame, distance: int, reach: int) -> pd.DataFrame:
+    """The rows of cell, own and shared for the linked cells of a tile, with the smallest cell of their group as root."""
+    right = [dx * COLUMN + dy for dx in range(1, reach + 1) for dy in range(-reach, reach + 1)]
+    above = list(range(1, reach + 1))
+    links = []
+    for line, ahead, steps in (("y", "x", right), ("x", "y", above)):
+        outermost = tile.groupby(["cell", line])[ahead].agg(["min", "max"]).reset_index()
+        near = outermost.merge(pd.DataFrame({"step": steps}), how="cross")
+        near["to"] = near["cell"] + near["step"]
+        near = near[near["to"].isin(outermost["cell"])]
+        pairs = near.merge(outermost, left_on="to", right_on="cell", suffixes=("", "_far"))
+        across, along = pairs["min_far"] - pairs["max"], pairs[f"{line}_far"] - pairs[line]
+        links.append(pairs.loc[across**2 + along**2 <= distance**2, ["cell", "to"]].drop_duplicates().to_numpy())
+    cells, ends = np.unique(np.concatenate(links), return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root, before = np.arange(len(cells)), None
+    while not np.array_equal(root, before):
+        before = root.copy()
+        np.minimum.at(root, before[a], before[b])
+        np.minimum.at(root, before[b], before[a])
+        root = root[root]
+    found = pd.DataFrame({"cell": cells, "root": cells[root]})
+    return found.merge(tile[["cell", "own", "shared"]].drop_duplicates(), on="cell")
 
 
 def nearby_groups(points: DataFrame, x: str, y: str, distance: int, name: str = "group_id") -> DataFrame:
@@ -60,22 +96,23 @@ def nearby_groups(points: DataFrame, x: str, y: str, distance: int, name: str =
     column, row = F.floor(F.col(x) / F.lit(side)), F.floor(F.col(y) / F.lit(side))
     celled = points.withColumn("__cell", _cell(column, row))
     places = points.select(column.alias("cx"), row.alias("cy"), F.col(x).cast("long").alias("x"), F.col(y).cast("long").alias("y"))
-    places = stored(places.dropna().distinct(), "places")
-
-    def outermost(line: str, ahead: str, edge) -> DataFrame:
-        return places.groupBy("cx", "cy", line).agg(edge(ahead).alias(ahead))
-
-    def links(line: str, ahead: str, steps: list[tuple[int, int]]) -> DataFrame:
-        """Links between each cell and those that lie some steps ahead of it."""
-        offsets = F.explode(F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in steps)))
-        near = outermost(line, ahead, F.max).withColumn("to", offsets)
-        near = near.select(_cell(F.col("cx"), F.col("cy")).alias("a"), _cell(F.col("cx") + F.col("to.dx"), F.col("cy") + F.col("to.dy")).alias("b"), "x", "y")
-        far = outermost(line, ahead, F.min).select(_cell(F.col("cx"), F.col("cy")).alias("b"), F.col("x").alias("far_x"), F.col("y").alias("far_y"))
-        across, along = F.col("far_x") - F.col("x"), F.col("far_y") - F.col("y")
-        return near.join(far, "b").filter(across * across + along * along <= distance * distance).select("a", "b").distinct()
-
-    right = [(dx, dy) for dx in range(1, reach + 1) for dy in range(-reach, reach + 1)]
-    above = [(0, dy) for dy in range(1, reach + 1)]
-    groups = connected_components(links("y", "x", right).union(links("x", "y", above)))
+
+    def tile(dx: int, dy: int) -> Column:
+        return _cell(F.floor((F.col("cx") + dx) / TILE_CELLS), F.floor((F.col("cy") + dy) / TILE_CELLS))
+
+    # a link is found in the tile of its left or lower cell, so the other cell is sent there too
+    tiles = F.array_distinct(F.array(*(tile(dx, dy) for dx in (-reach, 0) for dy in (-reach, reach))))
+    sent = places.dropna().distinct().withColumn("tiles", tiles).select(
+        F.explode("tiles").alias("tile"), _cell(F.col("cx"), F.col("cy")).alias("cell"), "x", "y", tile(0, 0).alias("home"), (F.size("tiles") > 1).alias("shared"),
+    )
+    sent = sent.select("tile", "cell", "x", "y", (F.col("tile") == F.col("home")).alias("own"), "shared")
+    linked = sent.groupBy("tile").applyInPandas(lambda rows: _linked_cells(rows, distance, reach), "cell long, root long, own boolean, shared boolean")
+    linked = stored(linked, "linked-cells")
+    # groups of different tiles are one if they share a cell
+    across = connected_components(linked.filter("shared").select("cell", "root")).toDF("root", "whole")
+    # a cell may be linked in a neighbouring tile only
+    inside = linked.filter("own").join(across, "root", "left").select("cell", F.coalesce("whole", "root").alias("group"))
+    border = across.select(F.col("root").alias("cell"), F.col("whole").alias("group"))
+    groups = inside.union(border).distinct()
     joined = celled.join(groups.toDF("__cell", "__group"), "__cell", "left")
     return joined.withColumn(name, F.coalesce("__group", "__cell")).drop("__cell", "__group")

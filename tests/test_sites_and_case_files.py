@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.operators import proximity
 from roadlens.operators.proximity import nearby_groups
 from roadlens.plans import case_files, repair, sites
 
@@ -47,6 +48,16 @@ def test_nearby_groups_equal_brute_force(spark, metres):
     assert {frozenset(group) for group in groups.values()} == plain_groups(points, metres)
 
 
+def test_only_groups_at_a_border_are_joined_across_tiles(spark, monkeypatch):
+    sent, whole = [], proximity.connected_components
+    monkeypatch.setattr(proximity, "connected_components", lambda links: sent.append(links.count()) or whole(links))
+    inside = spark.range(300).selectExpr("int(1000 + 10 * id) x", "1000 y")
+    assert nearby_groups(inside, "x", "y", 100).select("group_id").distinct().count() == 1
+    across = spark.range(3000).selectExpr("int(90 * id - 99999) x", "int(-id) y")
+    assert nearby_groups(across, "x", "y", 100).select("group_id").distinct().count() == 1
+    assert sent[0] == 0 < sent[1] < 500
+
+
 def test_sites_leave_out_lone_and_unplaced_accidents(spark):
     rows = [("B", 0, 0, 3), ("A", 60, 80, 1), ("A", 60, 80, 1), ("C", 160, 80, None), ("D", 300, 80, 2), ("E", None, 0, 1), ("F", None, None, 1)]
     found, members = sites.accident_sites(spark.createDataFrame(rows, POINTS))
