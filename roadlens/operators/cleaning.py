@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import is_null_or_nan
+from roadlens.sources import stored
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -55,3 +57,15 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def once_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, for tables whose rows of one key are identical copies."""
     return df.dropDuplicates(list(key))
+
+
+def once_where_copied(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of :func:`once_per_key`, for wide tables with few copies.
+
+    Only the keys are sent between tasks to find those with copies; whole rows are sent only
+    where their key has some. ``df`` is read three times.
+    """
+    copied = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select(*(F.col(c).alias(f"__{c}") for c in key))
+    copied = stored(copied, "copied-keys")
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key))
+    return df.join(copied, same, "left_anti").unionByName(once_per_key(df.join(copied, same, "left_semi"), key))

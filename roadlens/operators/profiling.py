@@ -256,25 +256,26 @@ def lower_medians(df: DataFrame, by: str, steps: Mapping[str, float]) -> DataFra
 
     Of two middle values the smaller is the median; null and NaN don't count. A group without
     values has null, or no row. ``steps`` gives each column the width of the steps in which its
-    median is searched: rows are counted per step first, and only the step that holds the median
-    is sorted, so no task sorts more than the steps of a group or the values of one step.
+    median is searched: rows are counted per step first, and only values of the step that holds
+    the median are then sorted and sent between tasks. ``df`` is read twice.
     """
     entries = [
         F.struct(F.lit(c).alias("column"), F.floor(F.col(c) / F.lit(step)).alias("step"), F.nanvl(F.col(c).cast("double"), F.lit(None)).alias("x"))
         for c, step in steps.items()
     ]
-    counts = df.select(by, F.inline(F.array(*entries))).dropna(subset=["x"]).groupBy(by, "column", "step", "x").agg(F.count(F.lit(1)).alias("n"))
     whole = F.struct(F.lit(None).cast(df.schema[by].dataType).alias("value"), F.lit(True).alias("whole"))
     groups = F.array(F.struct(F.col(by).alias("value"), F.lit(False).alias("whole")), whole)
-    counts = counts.select(F.explode(groups).alias("group"), "column", "step", "x", "n").filter("group.whole or group.value is not null")
-    counts = stored(counts.groupBy("group", "column", "step", "x").agg(F.sum("n").alias("n")), "value-counts")
+    values = df.select(by, F.inline(F.array(*entries))).dropna(subset=["x"])
+    values = values.select(F.explode(groups).alias("group"), "column", "step", "x").filter("group.whole or group.value is not null")
 
     group = Window.partitionBy("group", "column")
-    sizes = counts.groupBy("group", "column", "step").agg(F.sum("n").alias("size"))
+    sizes = values.groupBy("group", "column", "step").agg(F.count(F.lit(1)).alias("size"))
     up_to = F.sum("size").over(group.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     middle = F.floor((F.sum("size").over(group) + 1) / 2)
     found = sizes.select("*", (up_to - F.col("size")).alias("before"), middle.alias("middle")).filter("middle > before and middle <= before + size")
+    found = stored(found.drop("size"), "median-steps")
+    counts = values.join(found, ["group", "column", "step"]).groupBy("group", "column", "step", "before", "middle", "x").agg(F.count(F.lit(1)).alias("n"))
     inside = Window.partitionBy("group", "column", "step").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.join(found, ["group", "column", "step"]).withColumn("rank", F.col("before") + F.sum("n").over(inside))
+    ranked = counts.withColumn("rank", F.col("before") + F.sum("n").over(inside))
     medians = ranked.filter("rank >= middle").groupBy("group").pivot("column", list(steps)).agg(F.min("x"))
     return medians.select(F.col("group.value").alias(by), *steps)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import is_null_or_nan
-from roadlens.operators.cleaning import once_per_key
+from roadlens.operators.cleaning import once_where_copied
 from roadlens.operators.profiling import lower_medians
 from roadlens.plans.modelling import modelling_rows, placed_tables
 from roadlens.schemas import ACCIDENTS, CASUALTIES, FEATURES, LABEL, NATURAL_KEYS, ROW_ID, SEVERITY, TABLES
 from roadlens.session import fresh_path
+from roadlens.sources import stored
 
 #: Positions are filled with the police force's median. The numbers are the widths of the steps
 #: in which medians are searched: about a kilometre.
@@ -22,7 +23,8 @@ MISSING = -1
 
 def with_positions(accidents: DataFrame) -> DataFrame:
     """Fill missing positions with the median of the accident's force, else with that of all accidents."""
-    medians = lower_medians(accidents, FORCE, POSITION_STEPS)
+    placed = stored(accidents.select(FORCE, *POSITION_STEPS), "positions")
+    medians = stored(lower_medians(placed, FORCE, POSITION_STEPS), "medians")
     overall = medians.filter(F.col(FORCE).isNull()).first()
     by_force = medians.dropna(subset=[FORCE]).select(F.col(FORCE).alias("__force"), *(F.col(c).alias(f"__{c}") for c in POSITION_STEPS))
     types = dict(accidents.dtypes)
@@ -39,7 +41,7 @@ def completed_rows(tables: dict[str, DataFrame]) -> DataFrame:
     Missing positions get their force's median and other missing features -1. Only casualties
     without a severity are left out, since they have no label. Copies count once.
     """
-    once = {name: once_per_key(df, NATURAL_KEYS[name]) for name, df in tables.items()}
+    once = {name: once_where_copied(df, NATURAL_KEYS[name]) for name, df in tables.items()}
     once[CASUALTIES] = once[CASUALTIES].dropna(subset=[SEVERITY])
     for name, df in once.items():
         own = [f for f in df.schema.fields if f.name in FEATURES]

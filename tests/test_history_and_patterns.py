@@ -11,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from exchanged import rows_exchanged, without_broadcasts
+from roadlens.operators.cleaning import once_where_copied
 from roadlens.operators.patterns import rising_patterns
 from roadlens.operators.profiling import lower_medians
 from roadlens.plans.circumstances import CIRCUMSTANCES, severe_patterns
@@ -104,3 +105,12 @@ def test_lower_medians_equal_sorting(spark):
 
     groups = {g: [row for row in rows if row[0] == g] for g in (1, 2, 3, 8)} | {None: rows}
     assert found == {g: (median(r[1] for r in part), median(r[2] for r in part)) for g, part in groups.items()}
+
+
+def test_only_copied_rows_are_sent_to_leave_out_copies(spark):
+    rows = [("A", 1, 5), ("A", 1, 5), ("A", 2, 5), ("B", None, 6), ("B", None, 6), ("B", 1, 7), (None, None, 8)]
+    once = once_where_copied(spark.createDataFrame(rows, "k string, r int, x int"), ["k", "r"])
+    assert sorted(map(str, map(tuple, once.collect()))) == sorted(map(str, set(rows)))
+    few = once_where_copied(spark.range(100).union(spark.range(3)).withColumn("x", F.lit(1)), ["id"])
+    assert len(few.collect()) == 100
+    assert rows_exchanged(few) <= 6
