@@ -24,6 +24,8 @@ from roadlens.sources import stored
 
 #: Cells along each side of a tile.
 TILE_CELLS = 64
+#: Places that are linked in one go, on average: sparse tiles are bundled.
+BUNDLE_PLACES = 20_000
 #: Step from a cell's number to that of the next column.
 COLUMN = 1 << 32
 
@@ -60,13 +62,13 @@ def _cell(x: Column, y: Column) -> Column:
     return x * F.lit(COLUMN) + y
 
 
-def _linked_cells(tile: pd.DataFrame, distance: int, reach: int) -> pd.DataFrame:
-    """The rows of cell, own and shared for the linked cells of a tile, with the smallest cell of their group as root."""
+def _linked_cells(tiles: pd.DataFrame, distance: int, reach: int) -> pd.DataFrame:
+    """The linked cells of some tiles, with the smallest cell of their group there as root."""
     right = [dx * COLUMN + dy for dx in range(1, reach + 1) for dy in range(-reach, reach + 1)]
     above = list(range(1, reach + 1))
     links = []
     for line, ahead, steps in (("y", "x", right), ("x", "y", above)):
-        outermost = tile.groupby(["cell", line])[ahead].agg(["min", "max"]).reset_index()
+        outermost = tiles.groupby(["cell", line])[ahead].agg(["min", "max"]).reset_index()
         near = outermost.merge(pd.DataFrame({"step": steps}), how="cross")
         near["to"] = near["cell"] + near["step"]
         near = near[near["to"].isin(outermost["cell"])]
@@ -82,7 +84,7 @@ def _linked_cells(tile: pd.DataFrame, distance: int, reach: int) -> pd.DataFrame
         np.minimum.at(root, before[b], before[a])
         root = root[root]
     found = pd.DataFrame({"cell": cells, "root": cells[root]})
-    return found.merge(tile[["cell", "own", "shared"]].drop_duplicates(), on="cell")
+    return found.merge(tiles.groupby("cell")[["own", "shared"]].max().reset_index(), on="cell")
 
 
 def nearby_groups(points: DataFrame, x: str, y: str, distance: int, name: str = "group_id") -> DataFrame:
@@ -96,19 +98,21 @@ def nearby_groups(points: DataFrame, x: str, y: str, distance: int, name: str =
     column, row = F.floor(F.col(x) / F.lit(side)), F.floor(F.col(y) / F.lit(side))
     celled = points.withColumn("__cell", _cell(column, row))
     places = points.select(column.alias("cx"), row.alias("cy"), F.col(x).cast("long").alias("x"), F.col(y).cast("long").alias("y"))
+    places = stored(places.dropna().distinct(), "places")
+    bundles = 1 + places.count() // BUNDLE_PLACES
 
     def tile(dx: int, dy: int) -> Column:
         return _cell(F.floor((F.col("cx") + dx) / TILE_CELLS), F.floor((F.col("cy") + dy) / TILE_CELLS))
 
     # a link is found in the tile of its left or lower cell, so the other cell is sent there too
     tiles = F.array_distinct(F.array(*(tile(dx, dy) for dx in (-reach, 0) for dy in (-reach, reach))))
-    sent = places.dropna().distinct().withColumn("tiles", tiles).select(
+    sent = places.withColumn("tiles", tiles).select(
         F.explode("tiles").alias("tile"), _cell(F.col("cx"), F.col("cy")).alias("cell"), "x", "y", tile(0, 0).alias("home"), (F.size("tiles") > 1).alias("shared"),
     )
-    sent = sent.select("tile", "cell", "x", "y", (F.col("tile") == F.col("home")).alias("own"), "shared")
-    linked = sent.groupBy("tile").applyInPandas(lambda rows: _linked_cells(rows, distance, reach), "cell long, root long, own boolean, shared boolean")
+    sent = sent.select(F.pmod(F.xxhash64("tile"), F.lit(bundles)).alias("bundle"), "cell", "x", "y", (F.col("tile") == F.col("home")).alias("own"), "shared")
+    linked = sent.groupBy("bundle").applyInPandas(lambda rows: _linked_cells(rows, distance, reach), "cell long, root long, own boolean, shared boolean")
     linked = stored(linked, "linked-cells")
-    # groups of different tiles are one if they share a cell
+    # groups of different bundles are one if they share a cell
     across = connected_components(linked.filter("shared").select("cell", "root")).toDF("root", "whole")
     # a cell may be linked in a neighbouring tile only
     inside = linked.filter("own").join(across, "root", "left").select("cell", F.coalesce("whole", "root").alias("group"))

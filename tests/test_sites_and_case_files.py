@@ -36,7 +36,9 @@ def plain_groups(points, metres):
 
 
 @pytest.mark.parametrize("metres", [1, 7, 100])
-def test_nearby_groups_equal_brute_force(spark, metres):
+def test_nearby_groups_equal_brute_force(spark, metres, monkeypatch):
+    monkeypatch.setattr(proximity, "BUNDLE_PLACES", 20)
+    monkeypatch.setattr(proximity, "TILE_CELLS", 5)
     draw = random.Random(metres)
     points = [(draw.randint(-9 * metres, 9 * metres), draw.randint(-9 * metres, 9 * metres)) for _ in range(120)]
     points += [(0, 0), (metres, 0), (2 * metres, 0), (0, -metres), (40 * metres, 40 * metres), (41 * metres, 40 * metres + 1)]
