@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -28,7 +27,7 @@ from roadlens.plans.exports import REPORT_SCHEMA
 from roadlens.plans.modelling import modelling_rows, rebalanced, split
 from roadlens.schemas import FEATURES, LABEL, ROW_ID, SCHEMAS, SEVERITY, TABLES
 from roadlens.session import fresh_path
-from roadlens.sources import read_csv, read_report_csv, write_report_csv
+from roadlens.sources import read_csv, read_report_csv, stored, write_report_csv
 
 REPORT_COLUMNS = ["ModelName", "recall", "accuracy", "f_one_score", "precision", "legacy_accuracy"]
 
@@ -68,7 +67,8 @@ def run_severity_workflow(
     if leaking:
         raise ValueError(f"features may not include the label or its source: {sorted(leaking)}")
     folders = dict(zip(TABLES, (accidents_csv, casualties_csv, vehicles_csv)))
-    tables = {name: drop_incomplete(read_csv(spark, path, SCHEMAS[name])) for name, path in folders.items()}
+    # The join reads its tables twice, once for the keys alone, and text is slow to read.
+    tables = {name: stored(drop_incomplete(read_csv(spark, path, SCHEMAS[name])), f"complete-{name}") for name, path in folders.items()}
 
     # The labelled, split sample is written once: every later step reads that table
     # instead of re-reading and re-joining the exports.
@@ -83,9 +83,10 @@ def run_severity_workflow(
     labels = value_counts(sample, LABEL)
 
     keep = [*ROW_ID, LABEL]
-    t = assemble_features(train, features).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
-    # Every model scores the same test rows: keep them once instead of re-deriving them.
-    e = assemble_features(test, features).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # The vectors are stored, not persisted: each fit keeps the rows in a form of its own while it
+    # needs them, which is quicker to read in every round, and so has the memory for itself.
+    vectors = stored(assemble_features(sample, features).select(*keep, "part", "features"), "workflow-features")
+    t, e = (vectors.filter(F.col("part") == part).drop("part") for part in ("train", "test"))
 
     kmeans = ml.fit_kmeans(t, k=2, seed=1234)
     centres = ml.cluster_table(spark, kmeans, features)
@@ -95,10 +96,9 @@ def run_severity_workflow(
         "LinearSVM": ml.fit_linear_svm(t),
     }
     scored = {name: ml.score(model, e, keep) for name, model in models.items()}
-    report = compare_scored_tables(scored, legacy_accuracy=True)
+    # numbering the rows reads the report more than once, which would score the test rows each time
+    report = stored(compare_scored_tables(scored, legacy_accuracy=True), "comparison")
     write_report_csv(report, report_dir, ["model_order"], REPORT_COLUMNS)
-    e.unpersist()
-    t.unpersist()
     models["KMeans"] = kmeans
     return WorkflowResult(
         report=read_report_csv(spark, report_dir, StructType([*REPORT_SCHEMA, StructField("legacy_accuracy", DoubleType())])),

@@ -38,6 +38,20 @@ def test_whole_job_returns_everything(spark, small_dir, scratch, parts):
     assert set(result.models) == {"DecisionTree", "RandomForest", "LinearSVM", "KMeans"}
 
 
+def test_whole_job_reads_text_and_scores_rows_once(spark, small_dir, scratch, monkeypatch):
+    folders = {name: os.path.join(scratch, name) for name in TABLES}
+    for name, table in read_tables(spark, small_dir, TABLES).items():
+        write_csv(table, folders[name])
+    plans = []
+    read = lambda *tables: plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in tables)
+    rows, number = workflow.modelling_rows, workflow.write_report_csv
+    monkeypatch.setattr(workflow, "modelling_rows", lambda tables: read(*tables.values()) or rows(tables))
+    monkeypatch.setattr(workflow, "write_report_csv", lambda report, *a: read(report) or number(report, *a))
+    workflow.run_severity_workflow(spark, *folders.values(), os.path.join(scratch, "report"))
+    # what is joined, and what is numbered, is a stored table
+    assert len(plans) == len(TABLES) + 1 and all(plan.startswith("Relation") and plan.strip().endswith("parquet") for plan in plans)
+
+
 def test_category_numbers_equal_brute_force(spark, small_dir, parts):
     rows = parts.select(*ROW_ID, "part", *modelling_columns()).collect()
     expected = Counter()
